@@ -33,9 +33,11 @@ def exact_sum_of(column) -> Column:
 def floor_div(numerator, denominator) -> Column:
     """Integer division rounding toward minus infinity; NULL for a zero divisor.
 
-    ``pmod`` returns the remainder with the divisor's sign, so subtracting it
-    leaves an exact multiple of the divisor.
+    ``div`` truncates toward zero; when the remainder is non-zero and its sign
+    differs from the divisor's, the true quotient lies one below.
     """
     n = _col(numerator)
     d = F.nullif(_col(denominator), F.lit(0))
-    return F.call_function("div", n - F.pmod(n, d), d)
+    q = F.call_function("div", n, d)
+    r = n % d
+    return F.when((r != 0) & ((r < 0) != (d < 0)), q - 1).otherwise(q)
