@@ -17,3 +17,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+

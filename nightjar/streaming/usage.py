@@ -129,10 +129,14 @@ class MonitorBatchWriter:
 
     OUTPUTS = ("readings", "snapshot", "board", "late")
 
-    def __init__(self, roster: DataFrame, out: str, interval_s: int = 5):
+    def __init__(self, roster: DataFrame, out: str, interval_s: int = 5, outputs=OUTPUTS):
+        unknown = set(outputs) - set(self.OUTPUTS)
+        if unknown:
+            raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {self.OUTPUTS}")
         self.roster = roster
         self.out = out.rstrip("/")
         self.interval_s = interval_s
+        self.outputs = tuple(outputs)
 
     # -- state -------------------------------------------------------------
     def _batches(self, spark, kind: str) -> list[int]:
@@ -171,7 +175,7 @@ class MonitorBatchWriter:
                 "tick", "host", _reading().alias("p"), F.struct("ts_us", "sample_id").alias("o"))
             candidates = fresh if prev_open is None else fresh.unionByName(prev_open)
             best = candidates.groupBy("tick", "host").agg(
-                F.max_by("p", "o").alias("p"), F.max("o").alias("o"))
+                F.max_by("p", "o").alias("p"), F.max("o").alias("o")).persist()
             newly = [(first, last)] if prev is None else [
                 (first, min(prev_first - 1, last)), (max(prev_last + 1, first), last)]
             newly = [(a, b) for a, b in newly if a <= b]
@@ -186,21 +190,27 @@ class MonitorBatchWriter:
                 [(batch_id, int(max_recv), int(first), int(last))],
                 "batch_id bigint, max_recv_us bigint, first_tick bigint, last_final_tick bigint")
             write_parquet(progress.coalesce(1), f"{self.out}/progress/batch_id={batch_id}")
+            best.unpersist()
         finally:
             rows.unpersist()
 
     def _write_outputs(self, spark, batch_id, rows, closed, ranges) -> None:
         i = self.interval_s
-        write_parquet(
-            closed.select(tick_start("tick", i).alias("window_start"), "host",
-                          *[F.col(f"p.{f}").alias(f) for f in READING_FIELDS]),
-            f"{self.out}/readings/batch_id={batch_id}")
-        late = rows.where(~F.col("counted")).select(
-            "sample_id", "host", "ts", "received_at",
-            tick_start("tick", i).alias("window_start"),
-            ((F.col("recv_us") - (F.col("tick") + 1) * F.lit(i * 1_000_000)) / F.lit(1e6)).alias("delay_s"),
-        ).dropDuplicates(["sample_id"])
-        write_parquet(late, f"{self.out}/late/batch_id={batch_id}")
+        if "readings" in self.outputs:
+            write_parquet(
+                closed.select(tick_start("tick", i).alias("window_start"), "host",
+                              *[F.col(f"p.{f}").alias(f) for f in READING_FIELDS]),
+                f"{self.out}/readings/batch_id={batch_id}")
+        if "late" in self.outputs:
+            late = rows.where(~F.col("counted")).select(
+                "sample_id", "host", "ts", "received_at",
+                tick_start("tick", i).alias("window_start"),
+                ((F.col("recv_us") - (F.col("tick") + 1) * F.lit(i * 1_000_000)) / F.lit(1e6))
+                .alias("delay_s"),
+            ).dropDuplicates(["sample_id"])
+            write_parquet(late, f"{self.out}/late/batch_id={batch_id}")
+        if "snapshot" not in self.outputs and "board" not in self.outputs:
+            return
 
         slots = grid.roster_slots(self.roster)
         n = slots.count()
@@ -218,8 +228,10 @@ class MonitorBatchWriter:
             boards.append(grid.board_lines(spark, board_maps, n, a, b, i))
         empty_snap = grid._empty_snapshot(spark, READING_FIELDS)
         empty_board = spark.createDataFrame([], "tick_start timestamp_ntz, board string")
-        write_parquet(_union(snaps, empty_snap), f"{self.out}/snapshot/batch_id={batch_id}")
-        write_parquet(_union(boards, empty_board), f"{self.out}/board/batch_id={batch_id}")
+        if "snapshot" in self.outputs:
+            write_parquet(_union(snaps, empty_snap), f"{self.out}/snapshot/batch_id={batch_id}")
+        if "board" in self.outputs:
+            write_parquet(_union(boards, empty_board), f"{self.out}/board/batch_id={batch_id}")
 
 
 def _union(frames, empty):
@@ -256,11 +268,16 @@ def read_monitor_output(spark: SparkSession, out: str, kind: str) -> DataFrame:
 
 
 def run_monitor(spark: SparkSession, source: str, roster: DataFrame, out: str, checkpoint: str,
-                interval_s: int = 5, max_files_per_trigger: int | None = None) -> str:
-    """Run the snapshot and board stream over samples landing at ``source``."""
+                interval_s: int = 5, max_files_per_trigger: int | None = None,
+                outputs=MonitorBatchWriter.OUTPUTS) -> str:
+    """Run the snapshot and board stream over samples landing at ``source``.
+
+    ``outputs`` chooses which of readings, snapshot, board and late samples to
+    write; a deployment keeps the set fixed for the life of its checkpoint.
+    """
     samples = read_samples(spark, source, max_files_per_trigger)
     writer = (
-        samples.writeStream.foreachBatch(MonitorBatchWriter(roster, out, interval_s))
+        samples.writeStream.foreachBatch(MonitorBatchWriter(roster, out, interval_s, outputs))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
