@@ -94,10 +94,21 @@ def _per_tick_map(latest: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def _slot_values(n: int) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.try_element_at(F.col("by_slot"), i)
-    ) if n > 0 else F.array()
+def _slot_values(n: int, value_type: str) -> Column:
+    """Per tick, the array of length ``n`` holding each slot's value or NULL.
+
+    ``map_zip_with`` indexes the keys of both maps with a hash table, and its
+    result lists the keys of the first map first, in order.  Zipping a map of
+    all slots (in slot order, all NULL) with the tick's readings therefore
+    gives the dense array in one linear pass, where a lookup per slot would
+    scan the map each time.
+    """
+    if n <= 0:
+        return F.array().cast(f"array<{value_type}>")
+    slots = F.sequence(F.lit(0), F.lit(n - 1))
+    empty = F.map_from_arrays(slots, F.array_repeat(F.lit(None).cast(value_type), n))
+    readings = F.coalesce(F.col("by_slot"), F.create_map().cast(f"map<int,{value_type}>"))
+    return F.map_values(F.map_zip_with(empty, readings, lambda _, none, value: F.coalesce(value, none)))
 
 
 def _grid_partitions(spark, ticks: int, per_tick_units: int, units_per_partition: int) -> int:
@@ -122,7 +133,8 @@ def dense_grid(spark, per_tick: DataFrame, slots: DataFrame, n: int, first: int,
     """Expand per-tick maps to one row per (tick, roster host)."""
     parts = _grid_partitions(spark, last - first + 1, n, GRID_ROWS_PER_PARTITION)
     joined = _ticks_with(spark, per_tick, first, last, parts)
-    exploded = joined.select("tick", F.posexplode(_slot_values(n)).alias("slot", "p"))
+    value_type = per_tick.schema["by_slot"].dataType.valueType.simpleString()
+    exploded = joined.select("tick", F.posexplode(_slot_values(n, value_type)).alias("slot", "p"))
     return exploded.join(slots, "slot").select(
         tick_start("tick", interval_s).alias("tick_start"),
         "host", "position", *[F.col(f"p.{f}").alias(f) for f in fields],
@@ -132,10 +144,7 @@ def dense_grid(spark, per_tick: DataFrame, slots: DataFrame, n: int, first: int,
 def board_lines(spark, per_tick: DataFrame, n: int, first: int, last: int,
                 interval_s: int) -> DataFrame:
     """One board line per tick: ``| cell | cell |``, silent cells blank."""
-    cells = (
-        F.transform(_slot_values(n), lambda c: F.coalesce(c, F.lit(SILENT_CELL)))
-        if n > 0 else F.array().cast("array<string>")
-    )
+    cells = F.transform(_slot_values(n, "string"), lambda c: F.coalesce(c, F.lit(SILENT_CELL)))
     board = F.concat(F.lit("| "), F.array_join(cells, " | "), F.lit(" |"))
     line_bytes = 4 + 20 * max(n, 1)
     parts = _grid_partitions(spark, last - first + 1, line_bytes, BOARD_BYTES_PER_PARTITION)

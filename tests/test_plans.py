@@ -38,3 +38,31 @@ def test_grid_is_expanded_after_the_shuffle(spark, sf001):
     # nearest above it in the tree text belongs to the joined ticks.
     above = plan[:generate_at]
     assert "Exchange" not in above.split("Generate")[0].split("BroadcastHashJoin")[-1]
+
+
+def test_grid_keeps_roster_order_for_large_rosters(spark):
+    import datetime as dt
+
+    from nightjar.operators.ticks import usage_board, usage_snapshot
+
+    # A made-up roster of 300 hosts listed out of position order; three report.
+    hosts = [(f"h{i:03d}", 299 - i, "worker") for i in range(300)]
+    roster = spark.createDataFrame(hosts, "host string, position int, role string")
+    t0 = dt.datetime(2024, 1, 1)
+    samples = spark.createDataFrame(
+        [(1, "h299", t0, t0, 50.0, 1, 2), (2, "h000", t0 + dt.timedelta(seconds=7), t0, 0.0, 3, 4),
+         (3, "h150", t0 + dt.timedelta(seconds=1), t0, 99.5, 0, 1)],
+        "sample_id bigint, host string, ts timestamp_ntz, received_at timestamp_ntz, "
+        "cpu_idle_pct double, mem_used_mb bigint, mem_total_mb bigint")
+    snap = usage_snapshot(samples, roster, 5).collect()
+    assert len(snap) == 2 * 300
+    by_key = {(r.tick_start, r.host): r for r in snap}
+    assert by_key[(t0, "h299")].sample_id == 1 and by_key[(t0, "h150")].cpu_pct == 0
+    assert by_key[(t0 + dt.timedelta(seconds=5), "h000")].mem_pct == 75
+    assert sum(r.sample_id is not None for r in snap) == 3
+    boards = {r.tick_start: r.board for r in usage_board(samples, roster, 5).collect()}
+    cells = boards[t0][2:-2].split(" | ")
+    assert len(cells) == 300
+    assert cells[0] == "CPU  50% MEM  50%" and cells[149] == "CPU   0% MEM   0%"
+    assert cells[299] == " " * 17
+    assert boards[t0 + dt.timedelta(seconds=5)][2:-2].split(" | ")[299] == "CPU 100% MEM  75%"
