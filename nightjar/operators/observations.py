@@ -153,3 +153,19 @@ def program_summary(df: DataFrame) -> DataFrame:
 def observation_columns(df: DataFrame) -> DataFrame:
     """The 32 record columns of ``df``, in record order."""
     return df.select(*OBSERVATION_COLUMNS)
+
+
+def redeliveries(df: DataFrame) -> DataFrame:
+    """Dataset ids delivered in more than one version (rows differing in any
+    column): rows, distinct versions, distinct seeing texts, and the least and
+    greatest release date text."""
+    rows = df.select(*OBSERVATION_COLUMNS).where(F.col("dataset_id").isNotNull())
+    version = F.struct(*[F.col(c) for c in OBSERVATION_COLUMNS])
+    per_key = rows.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(version).alias("versions"),
+        F.count_distinct("seeing").alias("seeing_values"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
+    )
+    return per_key.where(F.col("versions") > 1)

@@ -76,3 +76,26 @@ def observation_dataset_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     files = read_table(spark, tables_dir, "observation_files")
     merged = merge_observations(None, landed_records(lines, files))
     return merged.select(*OBSERVATION_COLUMNS, "file_name", "line_no")
+
+
+def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landed file: its landing time, lines, lines per quarantine reason and
+    clean records.  One aggregate over the lines; the manifest joins after it."""
+    from nightjar.sources.lines import QUARANTINE_REASONS
+
+    reason = line_reason("line")
+    counts = lines.select("file_name", reason.alias("reason")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in QUARANTINE_REASONS],
+        F.count_if(F.col("reason").isNull()).alias("clean"),
+    )
+    manifest = broadcast_if_small(files.select("file_name", "landed_at"), MANIFEST_BROADCAST_ROWS)
+    return counts.join(manifest, "file_name", "left").select(
+        "file_name", "landed_at", "lines", *QUARANTINE_REASONS, "clean")
+
+
+def observation_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest quality per landing file: how its lines split into clean records
+    and each reason for setting a line aside."""
+    return file_report(read_table(spark, tables_dir, "observation_lines"),
+                       read_table(spark, tables_dir, "observation_files"))

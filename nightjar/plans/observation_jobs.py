@@ -98,6 +98,11 @@ def observation_program_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return obs.program_summary(_observations(spark, tables_dir))
 
 
+def observation_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset ids that arrived in more than one version, for re-delivery review."""
+    return obs.redeliveries(_observations(spark, tables_dir))
+
+
 def object_store_io(spark: SparkSession, tables_dir: str, env=None) -> DataFrame:
     """Resolve each landed file's object-store URI into the pieces a reader
     needs: scheme, bucket, object key, the Hadoop filesystem class and the

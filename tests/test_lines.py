@@ -105,3 +105,17 @@ def test_reasons_on_made_up_lines(spark):
     got = [r[0] for r in df.select(line_reason("line")).collect()]
     assert got == [w for _, w in cases]
     assert got == [R.reason(c, header) for c, _ in cases]
+
+
+def test_file_report_counts(spark, tables):
+    want = collections.defaultdict(collections.Counter)
+    for r in _lines(tables):
+        want[r["file_name"]][R.reason(r["line"], OBSERVATION_HEADER) or "clean"] += 1
+    got = lines_jobs.observation_file_report(spark, tables).collect()
+    assert {r.file_name for r in got} == set(want)
+    for r in got:
+        counts = want[r.file_name]
+        assert r.lines == sum(counts.values())
+        for reason in ("blank", "header", "unclosed_quote", "doubled_quote", "field_count", "clean"):
+            assert r[reason] == counts[reason], (r.file_name, reason)
+        assert r.landed_at is not None
