@@ -39,6 +39,9 @@ from nightjar.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # Ticks per partition of the generated tick range.
 TICKS_PER_PARTITION = 65_536
+# Rosters up to this size are gathered per tick into one map; larger rosters
+# build the (tick, slot) grid first and join the readings to it.
+MAP_SLOTS_LIMIT = 10_000
 # Output rows (tick x host) per partition of an expanded grid, and bytes per
 # partition of rendered boards.
 GRID_ROWS_PER_PARTITION = 4_000_000
@@ -106,9 +109,11 @@ def _slot_values(n: int, value_type: str) -> Column:
     if n <= 0:
         return F.array().cast(f"array<{value_type}>")
     slots = F.sequence(F.lit(0), F.lit(n - 1))
-    empty = F.map_from_arrays(slots, F.array_repeat(F.lit(None).cast(value_type), n))
-    readings = F.coalesce(F.col("by_slot"), F.create_map().cast(f"map<int,{value_type}>"))
-    return F.map_values(F.map_zip_with(empty, readings, lambda _, none, value: F.coalesce(value, none)))
+    nulls = F.array_repeat(F.lit(None).cast(value_type), n)
+    empty = F.map_from_arrays(slots, nulls)
+    zipped = F.map_zip_with(empty, F.col("by_slot"), lambda _, none, value: F.coalesce(value, none))
+    # Ticks without any reading (no map) take the constant all-NULL array.
+    return F.when(F.col("by_slot").isNull(), nulls).otherwise(F.map_values(zipped))
 
 
 def _grid_partitions(spark, ticks: int, per_tick_units: int, units_per_partition: int) -> int:
@@ -128,6 +133,29 @@ def _ticks_with(spark, per_tick: DataFrame, first: int, last: int, partitions: i
     return joined.repartition(partitions)
 
 
+def grid_from_readings(spark, latest: DataFrame, slots: DataFrame, n: int, first: int, last: int,
+                       interval_s: int, fields) -> DataFrame:
+    """One row per (tick, roster host) from per-(tick, slot) readings.
+
+    Rosters up to ``MAP_SLOTS_LIMIT`` hosts go through per-tick maps (the join
+    moves one row per tick).  Beyond that a tick's map would grow with the
+    roster, so the grid of (tick, slot) rows is generated first and the
+    readings are joined to it on both keys.
+    """
+    if n <= MAP_SLOTS_LIMIT:
+        per_tick = _per_tick_map(latest, F.col("p"))
+        return dense_grid(spark, per_tick, slots, n, first, last, interval_s, fields)
+    parts = _grid_partitions(spark, last - first + 1, n, GRID_ROWS_PER_PARTITION)
+    cells = tick_range(spark, first, last).select(
+        "tick", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("slot")
+    ).repartition(parts, "tick", "slot")
+    joined = cells.join(latest, ["tick", "slot"], "left").join(slots, "slot")
+    return joined.select(
+        tick_start("tick", interval_s).alias("tick_start"),
+        "host", "position", *[F.col(f"p.{f}").alias(f) for f in fields],
+    )
+
+
 def dense_grid(spark, per_tick: DataFrame, slots: DataFrame, n: int, first: int, last: int,
                interval_s: int, fields) -> DataFrame:
     """Expand per-tick maps to one row per (tick, roster host)."""
@@ -182,20 +210,23 @@ def usage_snapshot(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
     if bounds is None:
         return _empty_snapshot(spark, fields)
     latest = latest_per_tick(samples, slots, interval_s, _sample_payload(cpu, mem))
-    per_tick = _per_tick_map(latest, F.col("p"))
-    return dense_grid(spark, per_tick, slots, n, *bounds, interval_s, fields)
+    return grid_from_readings(spark, latest, slots, n, *bounds, interval_s, fields)
+
 
+def usage_board(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
+                cpu=CPU_THRESHOLDS, mem=MEM_THRESHOLDS) -> DataFrame:
+    """One text line per tick with every roster host's status, in roster order.
 
-def usage_board(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> DataFrame:
-    """One text line per tick with every roster host's status, in roster order."""
+    The monitor's steps: percentages and bands per sample, the latest graded
+    reading per tick and roster host, then the board text.  Bands carry no
+    colour in text, so only the percentages reach the cells.
+    """
     spark = samples.sparkSession
     slots, n, bounds = _prepare(samples, roster, interval_s)
     if bounds is None:
         return spark.createDataFrame([], "tick_start timestamp_ntz, board string")
-    payload = {"cell": format_status_line(
-        cpu_percent("cpu_idle_pct"), mem_percent("mem_used_mb", "mem_total_mb"))}
-    latest = latest_per_tick(samples, slots, interval_s, payload)
-    per_tick = _per_tick_map(latest, F.col("p.cell"))
+    latest = latest_per_tick(samples, slots, interval_s, _sample_payload(cpu, mem))
+    per_tick = _per_tick_map(latest, format_status_line(F.col("p.cpu_pct"), F.col("p.mem_pct")))
     return board_lines(spark, per_tick, n, *bounds, interval_s)
 
 
@@ -220,8 +251,9 @@ def report_snapshot(reports: DataFrame, roster: DataFrame, interval_s: int = 5,
     if bounds is None:
         return _empty_snapshot(spark, fields, id_col="report_id")
     latest = latest_per_tick(reports, slots, interval_s, _report_payload(cpu, mem), id_col="report_id")
-    per_tick = _per_tick_map(latest, F.col("p"))
-    return dense_grid(spark, per_tick, slots, n, *bounds, interval_s, fields)
+    payload = F.struct(*[F.col(f"p.{f}").alias(f) for f in fields])
+    return grid_from_readings(spark, latest.select("tick", "slot", payload.alias("p")), slots, n,
+                              *bounds, interval_s, fields)
 
 
 def report_board(reports: DataFrame, roster: DataFrame, interval_s: int = 5) -> DataFrame:

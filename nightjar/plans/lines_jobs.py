@@ -12,7 +12,7 @@ from nightjar.operators.sizing import broadcast_if_small
 from nightjar.schemas import OBSERVATION_COLUMNS
 from nightjar.sources.files import write_parquet
 from nightjar.sources.lines import line_reason, parse_csv_lines
-from nightjar.sources.tables import read_table
+from nightjar.sources.tables import read_table, scratch_path
 
 # Landing-file manifests have one row per file; up to this many are broadcast.
 MANIFEST_BROADCAST_ROWS = 1_000_000
@@ -64,9 +64,15 @@ def landed_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     return clean_records(lines).join(manifest, "file_name")
 
 
-def observation_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw observation lines set aside, with the reason."""
-    return quarantine_lines(read_table(spark, tables_dir, "observation_lines"))
+def observation_line_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Raw observation lines set aside, with the reason, written to ``target``
+    (replacing it) and read back.  The clean records go on to ingest through
+    :func:`split_lines`."""
+    from nightjar.sources.files import scan_parquet
+
+    target = target or scratch_path(spark, "observation_line_quarantine")
+    split_lines(read_table(spark, tables_dir, "observation_lines"), target)
+    return scan_parquet(spark, target)
 
 
 def observation_dataset_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

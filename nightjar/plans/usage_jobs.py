@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightjar.operators import ticks
 from nightjar.operators import usage
 from nightjar.operators.aggregates import exact_sum, square, sum_of_squares
-from nightjar.sources.tables import read_table
+from nightjar.sources.files import scan_parquet, write_parquet
+from nightjar.sources.tables import read_table, scratch_path
 
 # The monitor polls every 5 seconds.
 INTERVAL_S = 5
@@ -53,9 +54,12 @@ def usage_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.usage_line_parse(_reports(spark, tables_dir))
 
 
-def usage_report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Printed reports that do not give both percentages, with the reason."""
-    return usage.report_quarantine(_reports(spark, tables_dir))
+def usage_report_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Printed reports that do not give both percentages, with the reason,
+    written to ``target`` (replacing it) and read back."""
+    target = target or scratch_path(spark, "usage_report_quarantine")
+    write_parquet(usage.report_quarantine(_reports(spark, tables_dir)), target)
+    return scan_parquet(spark, target)
 
 
 def usage_bands(spark: SparkSession, tables_dir: str) -> DataFrame:

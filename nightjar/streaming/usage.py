@@ -101,6 +101,30 @@ def readings_stream(samples: DataFrame, interval_s: int = 5) -> DataFrame:
     )
 
 
+def late_stream(samples: DataFrame, interval_s: int = 5) -> DataFrame:
+    """Samples that missed their window's deadline: the side output of the
+    readings stream.  Stateless, so it runs beside the readings query."""
+    w = _with_window(samples, interval_s)
+    delay = (F.col("recv_us") - (F.col("tick") + 1) * F.lit(interval_s * 1_000_000)) / F.lit(1e6)
+    return w.where(~F.col("counted")).select(
+        "sample_id", "host", "ts", "received_at",
+        tick_start("tick", interval_s).alias("window_start"), delay.alias("delay_s"),
+    )
+
+
+def usage_late_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      interval_s: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the late-sample side output into a Parquet table; return it with one
+    row per sample id (repeated deliveries are identical rows)."""
+    out = late_stream(read_samples(spark, source, max_files_per_trigger), interval_s)
+    writer = (
+        out.writeStream.format("parquet").outputMode("append")
+        .option("path", sink).option("checkpointLocation", checkpoint)
+    )
+    run_available(writer)
+    return scan_parquet(spark, sink).dropDuplicates(["sample_id"])
+
+
 def usage_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                  interval_s: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the per-window readings stream into a Parquet table; return it."""
@@ -258,13 +282,18 @@ def completed_batches(spark, folder: str) -> list[int]:
 
 
 def read_monitor_output(spark: SparkSession, out: str, kind: str) -> DataFrame:
-    """One output of :class:`MonitorBatchWriter`, from completed batches only."""
+    """One output of :class:`MonitorBatchWriter`, from completed batches only.
+
+    A sample delivered twice may miss its deadline in two batches; its copies
+    are identical, so the late output is read back once per sample id.
+    """
     out = out.rstrip("/")
     done = set(completed_batches(spark, f"{out}/progress"))
     paths = [f"{out}/{kind}/batch_id={b}" for b in completed_batches(spark, f"{out}/{kind}") if b in done]
     if not paths:
         return None
-    return spark.read.parquet(*paths)
+    df = spark.read.parquet(*paths)
+    return df.dropDuplicates(["sample_id"]) if kind == "late" else df
 
 
 def run_monitor(spark: SparkSession, source: str, roster: DataFrame, out: str, checkpoint: str,

@@ -66,3 +66,25 @@ def test_grid_keeps_roster_order_for_large_rosters(spark):
     assert cells[0] == "CPU  50% MEM  50%" and cells[149] == "CPU   0% MEM   0%"
     assert cells[299] == " " * 17
     assert boards[t0 + dt.timedelta(seconds=5)][2:-2].split(" | ")[299] == "CPU 100% MEM  75%"
+
+
+def test_large_roster_grid_matches_map_grid(spark, monkeypatch):
+    import datetime as dt
+
+    from nightjar.operators import ticks
+
+    # Made-up roster and samples; the same snapshot must come out of both plans.
+    hosts = [(f"h{i:02d}", i, "worker") for i in range(12)]
+    roster = spark.createDataFrame(hosts, "host string, position int, role string")
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i, f"h{i % 14:02d}", t0 + dt.timedelta(seconds=3 * i), t0, float(i % 100), i, 100)
+            for i in range(60)]
+    samples = spark.createDataFrame(
+        rows, "sample_id bigint, host string, ts timestamp_ntz, received_at timestamp_ntz, "
+              "cpu_idle_pct double, mem_used_mb bigint, mem_total_mb bigint")
+    by_map = ticks.usage_snapshot(samples, roster, 5)
+    monkeypatch.setattr(ticks, "MAP_SLOTS_LIMIT", 4)
+    by_join = ticks.usage_snapshot(samples, roster, 5)
+    assert "map_zip_with" in _plan(by_map) and "map_zip_with" not in _plan(by_join)
+    assert by_map.count() == by_join.count() == 12 * 36
+    assert by_map.exceptAll(by_join).count() == 0 and by_join.exceptAll(by_map).count() == 0

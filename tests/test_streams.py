@@ -144,3 +144,15 @@ def test_file_stream_parses_and_survives_restart(spark, workdir):
     assert dict(out.dtypes)["exposition_time"] == "float"
     assert sorted(r[0] for r in out.select("exposition_time").collect() if r[0] is not None) == [1.5, 1.5]
     assert out.where(F.col("file_name") == "b.csv").count() == 2
+
+
+def test_incremental_stage_ledger(spark, workdir):
+    from nightjar.streaming.observation_files import taken_files
+
+    landing, staged, ckpt = (os.path.join(workdir, n) for n in ("landing", "staged", "ckpt"))
+    _write_csv(landing, "a.csv", [_record(1)], 1_700_000_000)
+    incremental_stage(spark, landing, staged, ckpt)
+    _write_csv(landing, "b.csv", [_record(2)], 1_700_000_100)
+    incremental_stage(spark, landing, staged, ckpt)
+    ledger = sorted((r.file_name, r.batch_id) for r in taken_files(spark, staged).collect())
+    assert [f for f, _ in ledger] == ["a.csv", "b.csv"] and ledger[0][1] < ledger[1][1]
