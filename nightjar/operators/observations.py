@@ -169,3 +169,27 @@ def redeliveries(df: DataFrame) -> DataFrame:
         F.max("release_date").alias("last_release"),
     )
     return per_key.where(F.col("versions") > 1)
+
+
+def nightly_summary(df: DataFrame, noon_offset_hours: int = 12) -> DataFrame:
+    """Per observing night and normalised instrument: observations, distinct
+    datasets and total finite exposure.
+
+    A night runs from noon to noon, so it is the calendar date of
+    ``obs_timestamp`` minus 12 hours; a timestamp that does not parse gives a
+    NULL night.
+    """
+    ts = F.col("obs_timestamp").try_cast("timestamp_ntz")
+    night = F.to_date(ts - F.expr(f"INTERVAL {int(noon_offset_hours)} HOURS"))
+    exposure = lenient_number("exposition_time", "float")
+    return (
+        df.select(night.alias("night"), normalised_instrument().alias("instrument"),
+                  "dataset_id", exposure.alias("exposure"))
+        .groupBy("night", "instrument")
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.count_distinct("dataset_id").alias("datasets"),
+            F.sum(F.when(is_finite(F.col("exposure")), F.col("exposure").cast("double")))
+            .alias("total_exposure_s"),
+        )
+    )

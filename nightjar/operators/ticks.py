@@ -327,3 +327,32 @@ def _empty_snapshot(spark, fields, id_col: str = "sample_id") -> DataFrame:
     ddl = ", ".join(["tick_start timestamp_ntz", "host string", "position int"]
                     + [f"{f} {types[f]}" for f in fields])
     return spark.createDataFrame([], ddl)
+
+
+def host_gaps(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> DataFrame:
+    """Per roster host: maximal runs of ticks without any of its samples, within
+    the span from the tick of the earliest sample to that of the latest.
+
+    Each host's distinct reading ticks are ordered once (a window per host over
+    at most one row per tick of the span); a gap lies between consecutive
+    reading ticks, before the first and after the last.  A host that never
+    reports has one gap covering the whole span.
+    """
+    bounds = tick_bounds(samples, interval_s)
+    if bounds is None:
+        return samples.sparkSession.createDataFrame(
+            [], "host string, gap_start timestamp_ntz, gap_end timestamp_ntz, ticks bigint")
+    first, last = bounds
+    slots = broadcast_if_small(roster.select("host"))
+    seen = samples.join(slots, "host").select("host", tick_of("ts", interval_s).alias("tick")).distinct()
+    # Sentinels just outside the span close the leading and trailing gaps.
+    edges = slots.select("host", F.explode(F.array(F.lit(first - 1), F.lit(last + 1))).alias("tick"))
+    ticks = seen.unionByName(edges)
+    prev = F.lag("tick").over(Window.partitionBy("host").orderBy("tick"))
+    gaps = ticks.withColumn("prev", prev).where(F.col("tick") - F.col("prev") > 1)
+    return gaps.select(
+        "host",
+        tick_start(F.col("prev") + 1, interval_s).alias("gap_start"),
+        tick_start("tick", interval_s).alias("gap_end"),
+        (F.col("tick") - F.col("prev") - 1).cast("long").alias("ticks"),
+    )

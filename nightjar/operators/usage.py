@@ -149,3 +149,19 @@ def late_samples(samples: DataFrame, interval_s: int = 5) -> DataFrame:
         "sample_id", "host", "ts", "received_at",
         start.alias("window_start"), (delay_us / F.lit(1_000_000.0)).alias("delay_s"),
     )
+
+
+def hourly_profile(samples: DataFrame) -> DataFrame:
+    """Per reported host and hour of day of ``ts``: distinct samples, mean and
+    peak CPU and memory percentages (each sample once, NULLs ignored)."""
+    pct = with_percentages(dedupe_samples(samples))
+    return (
+        pct.groupBy("host", F.hour("ts").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            F.avg("cpu_pct").alias("mean_cpu_pct"),
+            F.avg("mem_pct").alias("mean_mem_pct"),
+            F.max("cpu_pct").alias("peak_cpu_pct"),
+            F.max("mem_pct").alias("peak_mem_pct"),
+        )
+    )

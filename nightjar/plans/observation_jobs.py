@@ -103,6 +103,11 @@ def observation_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return obs.redeliveries(_observations(spark, tables_dir))
 
 
+def observation_nightly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observing night and instrument: observations, datasets and exposure."""
+    return obs.nightly_summary(_observations(spark, tables_dir))
+
+
 def object_store_io(spark: SparkSession, tables_dir: str, env=None) -> DataFrame:
     """Resolve each landed file's object-store URI into the pieces a reader
     needs: scheme, bucket, object key, the Hadoop filesystem class and the

@@ -120,3 +120,13 @@ def host_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_high_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster host: runs of consecutive high-CPU ticks."""
     return ticks.high_episodes(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
+
+
+def usage_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour of day: mean and peak CPU and memory percentages."""
+    return usage.hourly_profile(_samples(spark, tables_dir))
+
+
+def usage_host_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster host: runs of ticks without a reading."""
+    return ticks.host_gaps(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
