@@ -208,7 +208,7 @@ def usage_snapshot(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
     slots, n, bounds = _prepare(samples, roster, interval_s)
     fields = ["sample_id", "cpu_pct", "mem_pct", "cpu_band", "mem_band"]
     if bounds is None:
-        return _empty_snapshot(spark, fields)
+        return empty_snapshot(spark, fields)
     latest = latest_per_tick(samples, slots, interval_s, _sample_payload(cpu, mem))
     return grid_from_readings(spark, latest, slots, n, *bounds, interval_s, fields)
 
@@ -249,7 +249,7 @@ def report_snapshot(reports: DataFrame, roster: DataFrame, interval_s: int = 5,
     slots, n, bounds = _prepare(reports, roster, interval_s)
     fields = ["report_id", "cpu_pct", "mem_pct", "cpu_band", "mem_band"]
     if bounds is None:
-        return _empty_snapshot(spark, fields, id_col="report_id")
+        return empty_snapshot(spark, fields, id_col="report_id")
     latest = latest_per_tick(reports, slots, interval_s, _report_payload(cpu, mem), id_col="report_id")
     payload = F.struct(*[F.col(f"p.{f}").alias(f) for f in fields])
     return grid_from_readings(spark, latest.select("tick", "slot", payload.alias("p")), slots, n,
@@ -321,7 +321,7 @@ def high_episodes(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
     )
 
 
-def _empty_snapshot(spark, fields, id_col: str = "sample_id") -> DataFrame:
+def empty_snapshot(spark, fields, id_col: str = "sample_id") -> DataFrame:
     types = {id_col: "bigint", "cpu_pct": "int", "mem_pct": "int",
              "cpu_band": "string", "mem_band": "string"}
     ddl = ", ".join(["tick_start timestamp_ntz", "host string", "position int"]

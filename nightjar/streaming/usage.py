@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 
 from nightjar.functions.exact import floor_div
 from nightjar.functions.time import epoch_micros, tick_start
-from nightjar.functions.usage import CPU_THRESHOLDS, MEM_THRESHOLDS, band, cpu_percent, mem_percent
+from nightjar.functions.usage import (
+    CPU_THRESHOLDS, MEM_THRESHOLDS, band, cpu_percent, format_status_line, mem_percent,
+)
 from nightjar.operators import ticks as grid
 from nightjar.operators.usage import deadline_s
 from nightjar.schemas import USAGE_SAMPLE_SCHEMA
@@ -239,18 +241,15 @@ class MonitorBatchWriter:
         slots = grid.roster_slots(self.roster)
         n = slots.count()
         slots = F.broadcast(slots) if n <= grid.BROADCAST_ROW_LIMIT else slots
-        on_roster = closed.join(slots.select("host", "slot"), "host")
-        snapshot_maps = on_roster.groupBy("tick").agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "p"))).alias("by_slot"))
-        from nightjar.functions.usage import format_status_line
+        on_roster = closed.join(slots.select("host", "slot"), "host").select("tick", "slot", "p")
         cell = format_status_line(F.col("p.cpu_pct"), F.col("p.mem_pct"))
         board_maps = on_roster.groupBy("tick").agg(
             F.map_from_entries(F.collect_list(F.struct(F.col("slot"), cell))).alias("by_slot"))
         snaps, boards = [], []
         for a, b in ranges:
-            snaps.append(grid.dense_grid(spark, snapshot_maps, slots, n, a, b, i, READING_FIELDS))
+            snaps.append(grid.grid_from_readings(spark, on_roster, slots, n, a, b, i, READING_FIELDS))
             boards.append(grid.board_lines(spark, board_maps, n, a, b, i))
-        empty_snap = grid._empty_snapshot(spark, READING_FIELDS)
+        empty_snap = grid.empty_snapshot(spark, READING_FIELDS)
         empty_board = spark.createDataFrame([], "tick_start timestamp_ntz, board string")
         if "snapshot" in self.outputs:
             write_parquet(_union(snaps, empty_snap), f"{self.out}/snapshot/batch_id={batch_id}")

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from nightjar.functions import (
     band, cpu_percent, epoch_micros, exact_square, floor_div, format_status_line,
