@@ -16,7 +16,7 @@ from nightjar.schemas import MEASURE_COLUMNS, OBSERVATION_COLUMNS
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def parse_measures(df: DataFrame, columns=MEASURE_COLUMNS, dtype: str = "float") -> DataFrame:
+def parse_floats(df: DataFrame, columns=MEASURE_COLUMNS, dtype: str = "float") -> DataFrame:
     """Parse the measure columns in place with :func:`lenient_number`.
 
     Column order is kept; the other columns keep their text.  One projection,

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.operators.observations import parse_measures
+from nightjar.operators.observations import parse_floats
 from nightjar.operators.row_id import add_row_id
 from nightjar.sources.files import scan_csv, scan_parquet, write_csv, write_parquet
 
@@ -64,7 +64,7 @@ def run_observation_ingest(spark: SparkSession, source, output_root: str, name:
     staged_path, csv_path, parquet_path = output_paths(output_root, name)
     staged, csv_rows = stage_observations(spark, source, output_root, name)
     staged_rows = staged.count()
-    write_parquet(parse_measures(staged), parquet_path)
+    write_parquet(parse_floats(staged), parquet_path)
     parsed = scan_parquet(spark, parquet_path)
     write_csv(parsed, csv_path)
     return IngestResult(parsed, csv_rows, staged_rows, staged_path, csv_path, parquet_path)

@@ -34,19 +34,19 @@ def observation_parquet_write(spark: SparkSession, tables_dir: str, target: str
 
 def observation_float_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations with the six measures parsed leniently to 32-bit floats."""
-    return obs.parse_measures(_observations(spark, tables_dir), dtype="float")
+    return obs.parse_floats(_observations(spark, tables_dir), dtype="float")
 
 
 def observation_float_parse_double(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations with the six measures parsed leniently to 64-bit doubles."""
-    return obs.parse_measures(_observations(spark, tables_dir), dtype="double")
+    return obs.parse_floats(_observations(spark, tables_dir), dtype="double")
 
 
 def observation_csv_write(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write the float-parsed observations as headerless CSV at ``target``
     (replacing it); return each written record as one ``line``."""
     target = target or scratch_path(spark, "observation_csv_write")
-    write_csv(obs.parse_measures(_observations(spark, tables_dir)), target)
+    write_csv(obs.parse_floats(_observations(spark, tables_dir)), target)
     return spark.read.text(target).withColumnRenamed("value", "line")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightjar.operators.observations import parse_measures
+from nightjar.operators.observations import parse_floats
 from nightjar.operators.row_id import add_row_id
 from nightjar.plans import observation_jobs
 from nightjar.plans.ingest import run_observation_ingest
@@ -45,7 +45,7 @@ def test_csv_write_format(spark, workdir):
 
 def test_csv_write_reads_back(spark, sf001, workdir):
     out = observation_jobs.observation_csv_write(spark, sf001, os.path.join(workdir, "csv"))
-    parsed = parse_measures(_observations(spark, sf001))
+    parsed = parse_floats(_observations(spark, sf001))
     assert out.count() == parsed.count()
     back = scan_csv(spark, os.path.join(workdir, "csv"))
     def norm(c):
