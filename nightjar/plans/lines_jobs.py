@@ -75,13 +75,20 @@ def observation_line_quarantine(spark: SparkSession, tables_dir: str, target: st
     return scan_parquet(spark, target)
 
 
-def observation_dataset_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def observation_dataset_upsert(spark: SparkSession, tables_dir: str, root: str | None = None,
+                               files_per_version: int | None = None) -> DataFrame:
     """The observation table keyed by dataset_id after applying every landed
-    file in landing order (latest record wins), with the winning line."""
+    file in landing order (latest record wins), with the winning line.
+
+    The table is kept as versions under ``root`` (see :mod:`nightjar.plans.upsert`);
+    files already applied there are skipped, so a rerun changes nothing.
+    """
+    from nightjar.plans.upsert import keyed_observations, upsert_landed
+
     lines = read_table(spark, tables_dir, "observation_lines")
     files = read_table(spark, tables_dir, "observation_files")
-    merged = merge_observations(None, landed_records(lines, files))
-    return merged.select(*OBSERVATION_COLUMNS, "file_name", "line_no")
+    root = root or scratch_path(spark, "observation_dataset_upsert")
+    return keyed_observations(upsert_landed(spark, lines, files, root, files_per_version))
 
 
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -119,3 +119,20 @@ def test_file_report_counts(spark, tables):
         for reason in ("blank", "header", "unclosed_quote", "doubled_quote", "field_count", "clean"):
             assert r[reason] == counts[reason], (r.file_name, reason)
         assert r.landed_at is not None
+
+
+def test_versioned_upsert_in_landing_order(spark, sf01, workdir):
+    from nightjar.plans.upsert import upsert_landed, versions
+
+    lines = spark.read.parquet(os.path.join(sf01, "observation_lines.parquet"))
+    files = spark.read.parquet(os.path.join(sf01, "observation_files.parquet"))
+    once = lines_jobs.observation_dataset_upsert(spark, sf01, os.path.join(workdir, "once"))
+    root = os.path.join(workdir, "stepwise")
+    stepwise = upsert_landed(spark, lines, files, root, files_per_version=1)
+    n = files.count()
+    assert versions(spark, root) == list(range(1, n + 1))
+    again = upsert_landed(spark, lines, files, root, files_per_version=1)
+    assert versions(spark, root) == list(range(1, n + 1))
+    cols = once.columns
+    for other in (stepwise.select(*cols), again.select(*cols)):
+        assert once.exceptAll(other).count() == 0 and other.exceptAll(once).count() == 0
