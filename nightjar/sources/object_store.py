@@ -58,3 +58,10 @@ def redacted(options: Mapping[str, str]) -> dict:
         k: ("***" if any(s in k for s in secret_keys) else v)
         for k, v in options.items()
     }
+
+
+def configure_s3a(builder, env: Mapping[str, str], endpoint: str = "s3.amazonaws.com"):
+    """Apply :func:`s3a_options` to a ``SparkSession.builder`` and return it."""
+    for key, value in s3a_options(env, endpoint).items():
+        builder = builder.config(key, value)
+    return builder

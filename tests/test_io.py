@@ -117,3 +117,30 @@ def test_object_store_manifest(spark, sf001):
     rows = out.collect()
     assert rows and all(r.scheme == "s3a" and r.bucket and r.object_key.endswith(r.file_name) for r in rows)
     assert all(r.credentials_provider is None for r in rows)
+
+
+def test_command_line_runs_a_job(spark, sf001, workdir):
+    from nightjar.__main__ import jobs, main
+
+    names = jobs()
+    assert "usage_board" in names and "observation_top_objects" in names
+    assert "merge_observations" not in names
+    out = os.path.join(workdir, "top")
+    assert main(["observation_top_objects", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == 10
+
+
+def test_configure_s3a_sets_builder_options():
+    # Made-up credentials for the test.
+    class Builder:
+        def __init__(self):
+            self.options = {}
+
+        def config(self, key, value):
+            self.options[key] = value
+            return self
+
+    from nightjar.sources.object_store import configure_s3a
+
+    b = configure_s3a(Builder(), {"AWS_ACCESS_KEY_ID": "AKIDEXAMPLE", "AWS_SECRET_ACCESS_KEY": "x"})
+    assert b.options["spark.hadoop.fs.s3a.impl"].endswith("S3AFileSystem")
