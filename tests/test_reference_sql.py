@@ -33,8 +33,12 @@ def test_matches_reference_sql(spark, sf01, workdir, name):
     assert result["ok"], result
 
 
-@pytest.mark.parametrize("name", ["observation_top_objects", "usage_band_counts", "usage_daily_peaks",
-                                  "observation_exposure_by_instrument", "usage_line_parse"])
+# The odd tables repeat rows and keys and hold NULLs; the two 33-million-row
+# snapshots are left to the sf0.01 comparison above.
+ODD = [n for n in BATCH if n not in ("usage_snapshot", "usage_report_snapshot")]
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_odd_tables_match_reference_sql(spark, data_root, workdir, name):
     odd = os.path.join(data_root, "odd")
     result = compare(job(name)(spark, odd), sql.load(name), odd, workdir)
