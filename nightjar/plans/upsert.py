@@ -61,7 +61,7 @@ def upsert_landed(spark: SparkSession, lines: DataFrame, files: DataFrame, root:
     applied = scan_parquet(spark, f"{root}/v={done[-1]}/files") if done else None
     manifest = files.select("file_name", "landed_at")
     pending = manifest if applied is None else manifest.join(applied, "file_name", "left_anti")
-    # The manifest has one row per landed file; only its names reach the driver.
+    # The manifest has one row per landed file; only its names reach Spark's driver.
     order = [r.file_name for r in pending.orderBy("landed_at", "file_name").select("file_name").collect()]
     step = files_per_version or max(len(order), 1)
     version = done[-1] if done else 0
