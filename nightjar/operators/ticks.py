@@ -82,7 +82,7 @@ def latest_per_tick(events: DataFrame, slots: DataFrame, interval_s: int,
     ``slots`` is the (broadcast) output of :func:`roster_slots`; hosts match it
     exactly and others are dropped.
     """
-    keyed = events.join(slots.select("host", "slot"), "host").select(
+    keyed = events.join(slots, "host").select(
         tick_of(ts, interval_s).alias("tick"),
         "slot",
         F.struct(*[v.alias(k) for k, v in payload.items()]).alias("p"),
