@@ -6,10 +6,10 @@ name and line number of each winning record) and a ledger of the files
 applied so far.  A run:
 
 1. finds the newest complete version (its ledger holds a ``_SUCCESS`` marker);
-2. takes the landed files missing from that ledger, in landing order;
+2. takes the landed files missing from that ledger (an anti-join);
 3. merges their clean records into the table (the record with the greatest
-   landing time, file name and line number wins its key), in groups of
-   ``files_per_version`` files, writing one new version per group.
+   landing time, file name and line number wins its key) and writes one new
+   version, or one version per ``files_per_version`` files in landing order.
 
 A version is written in full before its ledger, so a run stopped part way
 leaves the previous version current, and the next run redoes the group.
@@ -61,18 +61,26 @@ def upsert_landed(spark: SparkSession, lines: DataFrame, files: DataFrame, root:
     applied = scan_parquet(spark, f"{root}/v={done[-1]}/files") if done else None
     manifest = files.select("file_name", "landed_at")
     pending = manifest if applied is None else manifest.join(applied, "file_name", "left_anti")
-    # The manifest has one row per landed file; only its names reach Spark's driver.
-    order = [r.file_name for r in pending.orderBy("landed_at", "file_name").select("file_name").collect()]
-    step = files_per_version or max(len(order), 1)
+    if files_per_version:
+        # Splitting into versions by file count needs the pending names in
+        # landing order; the manifest has one row per landed file.
+        order = [r.file_name for r in
+                 pending.orderBy("landed_at", "file_name").select("file_name").collect()]
+        groups = [order[i:i + files_per_version] for i in range(0, len(order), files_per_version)]
+    else:
+        groups = [None] if pending.limit(1).count() else []
     version = done[-1] if done else 0
-    for start in range(0, len(order), step):
-        group = order[start:start + step]
-        records = landed_records(lines.where(F.col("file_name").isin(group)), files)
-        table = merge_observations(table, records)
+    for group in groups:
+        if group is None:
+            new_lines = lines.join(pending.select("file_name"), "file_name", "left_semi")
+            taken = pending.select("file_name")
+        else:
+            new_lines = lines.where(F.col("file_name").isin(group))
+            taken = manifest.where(F.col("file_name").isin(group)).select("file_name")
+        table = merge_observations(table, landed_records(new_lines, files))
         version += 1
         write_parquet(table, f"{root}/v={version}/table")
         table = scan_parquet(spark, f"{root}/v={version}/table")
-        taken = manifest.where(F.col("file_name").isin(group)).select("file_name")
         ledger = taken if applied is None else applied.unionByName(taken)
         write_parquet(ledger, f"{root}/v={version}/files")
         applied = scan_parquet(spark, f"{root}/v={version}/files")
