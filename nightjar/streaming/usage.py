@@ -16,7 +16,9 @@ sample is exploded into two events sharing one event-time column ``t``:
 With ``withWatermark("t", deadline)`` the watermark is the latest arrival minus
 the deadline, and Spark emits a window exactly when its end plus the deadline
 has been reached.  Clock events form groups without a reading and are removed
-after the aggregate.
+after the aggregate.  This relies on no sample arriving before its window
+starts (a reading arrives after it is measured); ``MonitorBatchWriter`` tracks
+the latest arrival explicitly and does not need it.
 
 Snapshots and boards need a row for every closed window, including windows no
 sample fell into, which no aggregate can emit.  ``MonitorBatchWriter`` runs in
