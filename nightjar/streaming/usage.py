@@ -165,6 +165,15 @@ class MonitorBatchWriter:
         self.out = out.rstrip("/")
         self.interval_s = interval_s
         self.outputs = tuple(outputs)
+        self._slots = None
+
+    def _roster_slots(self):
+        """Roster slots and their count, computed once for the life of the stream."""
+        if self._slots is None:
+            slots = grid.roster_slots(self.roster)
+            n = slots.count()
+            self._slots = (F.broadcast(slots) if n <= grid.BROADCAST_ROW_LIMIT else slots, n)
+        return self._slots
 
     # -- state -------------------------------------------------------------
     def _batches(self, spark, kind: str) -> list[int]:
@@ -240,9 +249,7 @@ class MonitorBatchWriter:
         if "snapshot" not in self.outputs and "board" not in self.outputs:
             return
 
-        slots = grid.roster_slots(self.roster)
-        n = slots.count()
-        slots = F.broadcast(slots) if n <= grid.BROADCAST_ROW_LIMIT else slots
+        slots, n = self._roster_slots()
         on_roster = closed.join(slots.select("host", "slot"), "host").select("tick", "slot", "p")
         cell = format_status_line(F.col("p.cpu_pct"), F.col("p.mem_pct"))
         board_maps = on_roster.groupBy("tick").agg(
