@@ -193,3 +193,20 @@ def nightly_summary(df: DataFrame, noon_offset_hours: int = 12) -> DataFrame:
             .alias("total_exposure_s"),
         )
     )
+
+
+def instrument_modes(df: DataFrame) -> DataFrame:
+    """Per normalised instrument and observing mode (exact text, NULL its own
+    group): rows, distinct programs, and the share of rows with a grism,
+    grating or slit set (non-NULL)."""
+    spectral = F.col("grism").isNotNull() | F.col("grating").isNotNull() | F.col("slit").isNotNull()
+    return (
+        df.select(normalised_instrument().alias("instrument"), "obs_mode", "program_id",
+                  spectral.alias("spectral"))
+        .groupBy("instrument", "obs_mode")
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.count_distinct("program_id").alias("programs"),
+            (F.count_if("spectral") / F.count(F.lit(1))).alias("spectral_share"),
+        )
+    )

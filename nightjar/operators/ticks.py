@@ -356,3 +356,20 @@ def host_gaps(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> Dat
         tick_start("tick", interval_s).alias("gap_end"),
         (F.col("tick") - F.col("prev") - 1).cast("long").alias("ticks"),
     )
+
+
+def band_transitions(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
+                     cpu=CPU_THRESHOLDS) -> DataFrame:
+    """Per roster host: how often the CPU band changed between consecutive
+    readings (latest sample per tick, ticks without a reading or with a NULL
+    band skipped), by band before and after."""
+    slots = broadcast_if_small(roster_slots(roster))
+    latest = latest_per_tick(samples, slots, interval_s, {"cpu_pct": cpu_percent("cpu_idle_pct")})
+    graded = latest.select("slot", "tick", band(F.col("p.cpu_pct"), cpu).alias("band")).where(
+        F.col("band").isNotNull())
+    previous = F.lag("band").over(Window.partitionBy("slot").orderBy("tick"))
+    changes = graded.withColumn("from_band", previous).where(
+        F.col("from_band").isNotNull() & (F.col("from_band") != F.col("band")))
+    counts = changes.groupBy("slot", "from_band", F.col("band").alias("to_band")).agg(
+        F.count(F.lit(1)).alias("transitions"))
+    return counts.join(slots, "slot").select("host", "from_band", "to_band", "transitions")

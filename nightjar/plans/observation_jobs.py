@@ -108,6 +108,11 @@ def observation_nightly_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return obs.nightly_summary(_observations(spark, tables_dir))
 
 
+def observation_instrument_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument and observing mode: rows, programs, spectral share."""
+    return obs.instrument_modes(_observations(spark, tables_dir))
+
+
 def object_store_io(spark: SparkSession, tables_dir: str, env=None) -> DataFrame:
     """Resolve each landed file's object-store URI into the pieces a reader
     needs: scheme, bucket, object key, the Hadoop filesystem class and the

@@ -130,3 +130,8 @@ def usage_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_host_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster host: runs of ticks without a reading."""
     return ticks.host_gaps(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
+
+
+def usage_band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster host: CPU band changes between consecutive readings."""
+    return ticks.band_transitions(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
