@@ -210,3 +210,24 @@ def instrument_modes(df: DataFrame) -> DataFrame:
             (F.count_if("spectral") / F.count(F.lit(1))).alias("spectral_share"),
         )
     )
+
+
+def release_lag(df: DataFrame) -> DataFrame:
+    """Per non-NULL program: rows whose observation time and release date both
+    parse, and the least, greatest and mean days from observation date to
+    release."""
+    obs_day = F.to_date(F.col("obs_timestamp").try_cast("timestamp_ntz"))
+    released = F.col("release_date").try_cast("date")
+    lag = F.datediff(released, obs_day)
+    return (
+        df.where(F.col("program_id").isNotNull())
+        .select("program_id", lag.alias("lag"))
+        .where(F.col("lag").isNotNull())
+        .groupBy("program_id")
+        .agg(
+            F.count(F.lit(1)).alias("dated_rows"),
+            F.min("lag").alias("min_lag_days"),
+            F.max("lag").alias("max_lag_days"),
+            F.avg("lag").alias("mean_lag_days"),
+        )
+    )

@@ -373,3 +373,20 @@ def band_transitions(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
     counts = changes.groupBy("slot", "from_band", F.col("band").alias("to_band")).agg(
         F.count(F.lit(1)).alias("transitions"))
     return counts.join(slots, "slot").select("host", "from_band", "to_band", "transitions")
+
+
+def memory_pressure(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
+                    mem=MEM_THRESHOLDS) -> DataFrame:
+    """Per roster host and calendar day: ticks whose reading (latest sample per
+    tick) has memory in the high band, and the longest unbroken run of them
+    within the day."""
+    slots = broadcast_if_small(roster_slots(roster))
+    mem_pct = mem_percent("mem_used_mb", "mem_total_mb")
+    latest = latest_per_tick(samples, slots, interval_s, {"mem_pct": mem_pct})
+    high = latest.where(band(F.col("p.mem_pct"), mem) == F.lit("high")).select(
+        "slot", "tick", F.to_date(tick_start("tick", interval_s)).alias("day"))
+    run = F.col("tick") - F.row_number().over(Window.partitionBy("slot", "day").orderBy("tick"))
+    runs = high.withColumn("run", run).groupBy("slot", "day", "run").agg(F.count(F.lit(1)).alias("n"))
+    per_day = runs.groupBy("slot", "day").agg(
+        F.sum("n").cast("long").alias("high_ticks"), F.max("n").cast("long").alias("longest_run"))
+    return per_day.join(slots, "slot").select("host", "day", "high_ticks", "longest_run")

@@ -113,6 +113,11 @@ def observation_instrument_modes(spark: SparkSession, tables_dir: str) -> DataFr
     return obs.instrument_modes(_observations(spark, tables_dir))
 
 
+def observation_release_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per program: days from observation to release (least, greatest, mean)."""
+    return obs.release_lag(_observations(spark, tables_dir))
+
+
 def object_store_io(spark: SparkSession, tables_dir: str, env=None) -> DataFrame:
     """Resolve each landed file's object-store URI into the pieces a reader
     needs: scheme, bucket, object key, the Hadoop filesystem class and the

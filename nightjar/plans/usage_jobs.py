@@ -135,3 +135,8 @@ def usage_host_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster host: CPU band changes between consecutive readings."""
     return ticks.band_transitions(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
+
+
+def usage_memory_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster host and day: high-memory ticks and their longest run."""
+    return ticks.memory_pressure(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
