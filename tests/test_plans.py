@@ -16,6 +16,9 @@ def _plan(df) -> str:
     observation_jobs.observation_float_parse, observation_jobs.observation_exposure_by_instrument,
     observation_jobs.observation_program_summary, usage_jobs.usage_bands, usage_jobs.usage_snapshot,
     usage_jobs.usage_board, usage_jobs.usage_high_episodes, usage_jobs.usage_line_parse,
+    usage_jobs.usage_host_gaps, usage_jobs.usage_band_transitions, usage_jobs.usage_memory_pressure,
+    observation_jobs.observation_nightly_summary, observation_jobs.observation_release_lag,
+    observation_jobs.observation_instrument_modes, observation_jobs.observation_redeliveries,
 ])
 def test_no_python_in_plan(spark, sf001, job):
     plan = _plan(job(spark, sf001))
