@@ -231,3 +231,33 @@ def release_lag(df: DataFrame) -> DataFrame:
             F.avg("lag").alias("mean_lag_days"),
         )
     )
+
+
+def target_revisits(df: DataFrame, noon_offset_hours: int = 12) -> DataFrame:
+    """Per non-NULL object (exact text): nights it was observed (noon-to-noon
+    nights of ``obs_timestamp``, unparseable times left out), its first and last
+    night, and the longest gap in nights between consecutive observed nights
+    (NULL with a single night).
+
+    Rows are reduced to distinct (object, night) pairs before the window, so a
+    target observed many times a night, such as a calibration star, adds at
+    most one row per night.
+    """
+    ts = F.col("obs_timestamp").try_cast("timestamp_ntz")
+    night = F.to_date(ts - F.expr(f"INTERVAL {int(noon_offset_hours)} HOURS"))
+    nights = (
+        df.select("object", night.alias("night"))
+        .where(F.col("object").isNotNull() & F.col("night").isNotNull())
+        .distinct()
+    )
+    gap = F.datediff("night", F.lag("night").over(Window.partitionBy("object").orderBy("night")))
+    return (
+        nights.withColumn("gap", gap)
+        .groupBy("object")
+        .agg(
+            F.count(F.lit(1)).alias("nights"),
+            F.min("night").alias("first_night"),
+            F.max("night").alias("last_night"),
+            F.max("gap").alias("longest_gap_nights"),
+        )
+    )

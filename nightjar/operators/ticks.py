@@ -390,3 +390,29 @@ def memory_pressure(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
     per_day = runs.groupBy("slot", "day").agg(
         F.sum("n").cast("long").alias("high_ticks"), F.max("n").cast("long").alias("longest_run"))
     return per_day.join(slots, "slot").select("host", "day", "high_ticks", "longest_run")
+
+
+def fleet_load(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> DataFrame:
+    """Per tick of the span: roster hosts with a reading, and the mean and
+    greatest CPU percentage of those readings (NULL when none).
+
+    Readings are aggregated per tick first (one row per tick), then joined to
+    the tick range, so silent ticks cost one row each and nothing is expanded.
+    """
+    spark = samples.sparkSession
+    slots, n, bounds = _prepare(samples, roster, interval_s)
+    if bounds is None:
+        return spark.createDataFrame(
+            [], "tick_start timestamp_ntz, hosts_reporting bigint, mean_cpu_pct double, peak_cpu_pct int")
+    latest = latest_per_tick(samples, slots, interval_s, {"cpu_pct": cpu_percent("cpu_idle_pct")})
+    per_tick = latest.groupBy("tick").agg(
+        F.count(F.lit(1)).alias("hosts_reporting"),
+        F.avg("p.cpu_pct").alias("mean_cpu_pct"),
+        F.max("p.cpu_pct").alias("peak_cpu_pct"),
+    )
+    first, last = bounds
+    return tick_range(spark, first, last).join(per_tick, "tick", "left").select(
+        tick_start("tick", interval_s).alias("tick_start"),
+        F.coalesce(F.col("hosts_reporting"), F.lit(0)).cast("long").alias("hosts_reporting"),
+        "mean_cpu_pct", "peak_cpu_pct",
+    )

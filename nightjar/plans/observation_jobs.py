@@ -118,6 +118,11 @@ def observation_release_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return obs.release_lag(_observations(spark, tables_dir))
 
 
+def observation_target_revisits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target: nights observed and the longest gap between them."""
+    return obs.target_revisits(_observations(spark, tables_dir))
+
+
 def object_store_io(spark: SparkSession, tables_dir: str, env=None) -> DataFrame:
     """Resolve each landed file's object-store URI into the pieces a reader
     needs: scheme, bucket, object key, the Hadoop filesystem class and the

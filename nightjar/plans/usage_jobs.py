@@ -140,3 +140,8 @@ def usage_band_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_memory_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster host and day: high-memory ticks and their longest run."""
     return ticks.memory_pressure(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
+
+
+def usage_fleet_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tick: roster hosts reporting and their mean and peak CPU."""
+    return ticks.fleet_load(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)

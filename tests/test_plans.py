@@ -19,6 +19,7 @@ def _plan(df) -> str:
     usage_jobs.usage_host_gaps, usage_jobs.usage_band_transitions, usage_jobs.usage_memory_pressure,
     observation_jobs.observation_nightly_summary, observation_jobs.observation_release_lag,
     observation_jobs.observation_instrument_modes, observation_jobs.observation_redeliveries,
+    usage_jobs.usage_fleet_load, observation_jobs.observation_target_revisits,
 ])
 def test_no_python_in_plan(spark, sf001, job):
     plan = _plan(job(spark, sf001))
