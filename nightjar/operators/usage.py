@@ -18,6 +18,7 @@ from nightjar.functions.usage import (
     parse_cpu,
     parse_mem,
 )
+from nightjar.operators.sizing import broadcast_if_small
 
 # Deadline after a window ends by which a sample must have arrived: the
 # monitor waits max(interval - 1, 1) seconds for a host to answer.
@@ -165,3 +166,20 @@ def hourly_profile(samples: DataFrame) -> DataFrame:
             F.max("mem_pct").alias("peak_mem_pct"),
         )
     )
+
+
+def host_drift(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> DataFrame:
+    """Per roster host and calendar day of ``ts``: distinct samples, those that
+    arrived after their window's deadline, and the late share, to spot hosts
+    with slow links."""
+    tick = tick_of("ts", interval_s)
+    end_us = (tick + 1) * F.lit(interval_s * 1_000_000)
+    late = epoch_micros("received_at") - end_us > F.lit(deadline_s(interval_s) * 1_000_000)
+    hosts = broadcast_if_small(roster.select("host"))
+    per_sample = dedupe_samples(samples.join(hosts, "host")).select(
+        "host", F.to_date("ts").alias("day"), late.alias("late"))
+    return per_sample.groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if("late").alias("late_samples"),
+        (F.count_if("late") / F.count(F.lit(1))).alias("late_share"),
+    )

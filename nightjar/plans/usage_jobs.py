@@ -145,3 +145,8 @@ def usage_memory_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_fleet_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tick: roster hosts reporting and their mean and peak CPU."""
     return ticks.fleet_load(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
+
+
+def usage_host_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster host and day: samples past their deadline and their share."""
+    return usage.host_drift(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
