@@ -13,9 +13,6 @@ Everything is built-in Spark functions, so no Python runs in the tasks.
 
 from __future__ import annotations
 
-import math
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,49 +22,29 @@ SAMPLES = 16
 DIGEST_BITS = 24
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 1024
-_STEPS = 1024  # of the gamma distribution's quantiles
-
-
-@cache
-def gamma_quantiles(steps: int = _STEPS) -> tuple[float, ...]:
-    """The middle quantile of each of ``steps`` equal shares of Gamma(2, 1),
-    whose distribution function is ``1 - (1 + x) exp(-x)``."""
-    found, low = [], 0.0
-    for n in range(steps):
-        low, high = low, 60.0
-        for _ in range(50):
-            middle = (low + high) / 2
-            low, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < (n + 0.5) / steps else (low, middle)
-        found.append(low)
-    return tuple(found)
-
 
-def _table(values: list[float]) -> Column:
-    """An array constant."""
-    return F.split(F.lit(",".join(f"{v:.6g}" for v in values)), ",").cast("array<double>")
 
-
-def _bits(value: Column, shift: int, count: int) -> Column:
-    return F.shiftrightunsigned(value, shift).bitwiseAND(F.lit((1 << count) - 1)).cast("int")
+def _uniform(value: Column, shift: int, bits: int) -> Column:
+    """A number between 0 and 1, without both, from some bits of a hash."""
+    drawn = F.shiftrightunsigned(value, shift).bitwiseAND(F.lit((1 << bits) - 1))
+    return (drawn + 0.5) / float(1 << bits)
 
 
 def ranked_sample(term: Column, log_weight: Column, number: int) -> Column:
     """One term's entry for sample ``number``: its rank in the high bits, so
-    that the least entry wins, and a digest of term and rounded weight in the low ones."""
-    quantiles = gamma_quantiles()
-    drawn = F.xxhash64(term, F.lit(number))
-    scale = F.get(_table(list(quantiles)), _bits(drawn, 0, 10))
-    shift = _bits(drawn, 10, 24) / float(1 << 24)
-    # The lowest ranks decide. For them the distribution function is close to x * x / 2,
-    # which gives finer values than the table.
-    uniform = _bits(drawn, 34, 30)
-    log_rank = F.when(
-        uniform >= 1 << 25, F.get(_table([math.log(q) for q in quantiles]), F.shiftright(uniform, 20))
-    ).otherwise(F.log((uniform + 0.5) / float(1 << 29)) / 2)
+    that the least entry wins, and a digest of term and rounded weight in the low ones.
+
+    The logarithm of a product of two uniform numbers gives a Gamma(2, 1) variate.
+    """
+    first = F.xxhash64(term, F.lit(number))
+    second = F.xxhash64(first)
+    scale = -F.log(_uniform(first, 0, 32) * _uniform(first, 32, 32))
+    rank = -F.log(_uniform(second, 0, 21) * _uniform(second, 21, 21))
+    shift = _uniform(second, 42, 22)
     level = F.floor(log_weight / scale + shift)
-    rank = log_rank - scale * (level + 1 - shift)
-    digest = drawn.bitwiseXOR(level * 40503).bitwiseAND(F.lit((1 << DIGEST_BITS) - 1))
-    return F.shiftleft(F.floor((rank + 80) * float(1 << 32)), DIGEST_BITS).bitwiseOR(digest)
+    log_rank = F.log(rank) - scale * (level + 1 - shift)
+    digest = first.bitwiseXOR(level * 40503).bitwiseAND(F.lit((1 << DIGEST_BITS) - 1))
+    return F.shiftleft(F.floor((log_rank + 80) * float(1 << 32)), DIGEST_BITS).bitwiseOR(digest)
 
 
 def likeness(one: Column, other: Column) -> Column:
