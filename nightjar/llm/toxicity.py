@@ -87,16 +87,18 @@ def fit(
     counts = np.zeros((2, 1 << TABLE_BITS), np.float32)
     for slots, label in zip(present, toxic):
         counts[int(label), slots] += 1
-    rates = (counts + smoothing) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 2 * smoothing)
-    ratio = np.log(rates[1] / rates[0])
+    sizes = np.array([(~toxic).sum(), toxic.sum()], np.float32) + 2 * smoothing
+    ratio = np.log((counts[1] + smoothing) / (counts[0] + smoothing)) - np.log(sizes[1] / sizes[0])
     # How far a ratio stands out from chance, so that n-grams seen once or twice do not crowd out real signs.
-    clarity = np.where(counts.sum(axis=0) >= 3, np.abs(ratio) * np.sqrt(counts.sum(axis=0)), 0)
-    chosen = np.sort(np.argsort(-clarity, kind="stable")[:features])
-    chosen = chosen[clarity[chosen] > 0]
-    ratios = ratio[chosen].astype(np.float64)
-    inputs = np.ones((len(texts), len(chosen) + 1))
+    seen = counts.sum(axis=0)
+    known = np.flatnonzero(seen >= 3)
+    clarity = np.abs(ratio[known]) * np.sqrt(seen[known])
+    chosen = np.sort(known[np.argsort(-clarity, kind="stable")[:features]])
+    ratios = ratio[chosen]
+    inputs = np.ones((len(texts), len(chosen) + 1), np.float32)
     for row, slots in enumerate(present):
         inputs[row, :-1] = np.isin(chosen, slots, assume_unique=True) * ratios
+    del present, counts, ratio, seen
     # Rows are weighed so that the sample stands for the expected share.
     weigh = np.where(toxic, share / toxic.sum(), (1 - share) / (~toxic).sum()) * len(texts)
     weights = np.zeros(len(chosen) + 1)
@@ -106,12 +108,16 @@ def fit(
     for _ in range(steps):
         guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
         gradient = inputs.T @ (weigh * (guess - toxic)) + ridge * weights
-        curve = (inputs * (weigh * np.maximum(guess * (1 - guess), 1e-6))[:, None]).T @ inputs
-        weights -= np.linalg.solve(curve + np.diag(ridge), gradient)
+        spread = np.sqrt(weigh * np.maximum(guess * (1 - guess), 1e-6)).astype(np.float32)
+        curve = np.diag(ridge)
+        for at in range(0, len(texts), 500):
+            part = inputs[at : at + 500] * spread[at : at + 500, None]
+            curve += part.T @ part
+        weights -= np.linalg.solve(curve, gradient)
     return ToxicityModel(chosen, weights[:-1] * ratios, float(weights[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 3000, characters: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, characters: int = 10_000) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks.
 
     Learns from at most ``per_label`` texts of each label and ``characters`` of
