@@ -20,8 +20,8 @@ MEM_THRESHOLDS = (75, 50, 20)
 SILENT_CELL = " " * 17
 
 STATUS_FORMAT = "CPU %3d%% MEM %3d%%"
-CPU_PATTERN = r"^CPU +(-?[0-9]+)%"
-MEM_PATTERN = r"MEM +(-?[0-9]+)"
+CPU_PATTERN = r"^CPU\s+(-?[0-9]+)%?(?:\s|$)"
+MEM_PATTERN = r"^CPU\s+\S+\s+MEM\s+(-?[0-9]+)%?(?:\s|$)"
 
 
 def _col(c):
@@ -66,12 +66,12 @@ def _extract_int(line: Column, pattern: str) -> Column:
 
 
 def parse_cpu(line) -> Column:
-    """The integer after ``CPU`` and spaces at the start of a line, before ``%``."""
+    """The number in the second word of a line that starts with the word ``CPU``."""
     return _extract_int(_col(line), CPU_PATTERN)
 
 
 def parse_mem(line) -> Column:
-    """The integer after ``MEM`` and spaces."""
+    """The number after ``MEM`` where that follows the CPU part."""
     return _extract_int(_col(line), MEM_PATTERN)
 
 

@@ -93,7 +93,8 @@ def observation_dataset_upsert(spark: SparkSession, tables_dir: str, root: str |
 
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: its landing time, lines, lines per quarantine reason and
-    clean records.  One aggregate over the lines; the manifest joins after it."""
+    clean records.  Files without any line count zero, and files that only the
+    lines name have no landing time."""
     from nightjar.sources.lines import QUARANTINE_REASONS
 
     reason = line_reason("line")
@@ -102,9 +103,9 @@ def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
         *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in QUARANTINE_REASONS],
         F.count_if(F.col("reason").isNull()).alias("clean"),
     )
-    manifest = broadcast_if_small(files.select("file_name", "landed_at"), MANIFEST_BROADCAST_ROWS)
-    return counts.join(manifest, "file_name", "left").select(
-        "file_name", "landed_at", "lines", *QUARANTINE_REASONS, "clean")
+    numbers = ["lines", *QUARANTINE_REASONS, "clean"]
+    return files.select("file_name", "landed_at").join(counts, "file_name", "full").select(
+        "file_name", "landed_at", *[F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in numbers])
 
 
 def observation_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ WITH b AS (
   ) WHERE rn = 1
 ), p AS (
   SELECT tick, host,
-         CASE WHEN TRY_CAST(NULLIF(regexp_extract(line, '^CPU +(-?[0-9]+)%', 1), '') AS INTEGER) IS NOT NULL
-               AND TRY_CAST(NULLIF(regexp_extract(line, 'MEM +(-?[0-9]+)', 1), '') AS INTEGER) IS NOT NULL
+         CASE WHEN TRY_CAST(NULLIF(regexp_extract(line, '^CPU\s+(-?[0-9]+)%?(\s|$)', 1), '') AS INTEGER) IS NOT NULL
+               AND TRY_CAST(NULLIF(regexp_extract(line, '^CPU\s+\S+\s+MEM\s+(-?[0-9]+)%?(\s|$)', 1), '') AS INTEGER) IS NOT NULL
               THEN regexp_replace(line, '[\r\n]', '', 'g') END AS cell
   FROM latest
 ), cells AS (

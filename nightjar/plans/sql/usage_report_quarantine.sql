@@ -4,5 +4,5 @@ SELECT report_id, host, ts, line,
             WHEN regexp_matches(line, '^\s*$') THEN 'empty'
             ELSE 'malformed' END AS reason
 FROM usage_reports
-WHERE TRY_CAST(NULLIF(regexp_extract(line, '^CPU +(-?[0-9]+)%', 1), '') AS INTEGER) IS NULL
-   OR TRY_CAST(NULLIF(regexp_extract(line, 'MEM +(-?[0-9]+)', 1), '') AS INTEGER) IS NULL
+WHERE TRY_CAST(NULLIF(regexp_extract(line, '^CPU\s+(-?[0-9]+)%?(\s|$)', 1), '') AS INTEGER) IS NULL
+   OR TRY_CAST(NULLIF(regexp_extract(line, '^CPU\s+\S+\s+MEM\s+(-?[0-9]+)%?(\s|$)', 1), '') AS INTEGER) IS NULL

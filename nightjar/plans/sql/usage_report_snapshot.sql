@@ -11,8 +11,8 @@ WITH b AS (
   ) WHERE rn = 1
 ), p AS (
   SELECT tick, host, report_id,
-         TRY_CAST(NULLIF(regexp_extract(line, '^CPU +(-?[0-9]+)%', 1), '') AS INTEGER) AS cpu_pct,
-         TRY_CAST(NULLIF(regexp_extract(line, 'MEM +(-?[0-9]+)', 1), '') AS INTEGER) AS mem_pct
+         TRY_CAST(NULLIF(regexp_extract(line, '^CPU\s+(-?[0-9]+)%?(\s|$)', 1), '') AS INTEGER) AS cpu_pct,
+         TRY_CAST(NULLIF(regexp_extract(line, '^CPU\s+\S+\s+MEM\s+(-?[0-9]+)%?(\s|$)', 1), '') AS INTEGER) AS mem_pct
   FROM latest
 )
 SELECT make_timestamp(t.tick * 5000000) AS tick_start, r.host, r.position,

@@ -5,23 +5,11 @@ of ``ts``; a sample counts only if it arrives at most ``deadline`` seconds
 after its window ends (the monitor's straggler deadline, interval - 1 s), and a
 window is final once a sample has arrived ``deadline`` seconds after its end.
 
-``readings_stream`` is a plain Structured Streaming aggregate.  The watermark
-has to follow arrival time while windows follow measurement time, so every
-sample is exploded into two events sharing one event-time column ``t``:
-
-* a data event at its window start (only when it met its deadline), carrying
-  the reading, and
-* a clock event at ``received_at``, carrying nothing.
-
-With ``withWatermark("t", deadline)`` the watermark is the latest arrival minus
-the deadline, and Spark emits a window exactly when its end plus the deadline
-has been reached.  Clock events form groups without a reading and are removed
-after the aggregate.  This relies on no sample arriving before its window
-starts (a reading arrives after it is measured); ``MonitorBatchWriter`` tracks
-the latest arrival explicitly and does not need it.
+Only arrival times close windows.  A host whose clock runs ahead puts its own
+samples into later windows and leaves the readings of other hosts alone.
 
 Snapshots and boards need a row for every closed window, including windows no
-sample fell into, which no aggregate can emit.  ``MonitorBatchWriter`` runs in
+sample fell into, which no aggregate can emit, and no watermark follows arrival.  ``MonitorBatchWriter`` runs in
 ``foreachBatch`` and keeps a small state per batch (latest arrival, grid start,
 last closed window, readings of windows still open) in folders keyed by batch
 id.  A replayed batch reads the state of the batch before it and overwrites its
@@ -43,7 +31,6 @@ from nightjar.sources.files import scan_parquet, write_parquet
 from nightjar.streaming.runner import run_available
 
 READING_FIELDS = ["sample_id", "cpu_pct", "mem_pct", "cpu_band", "mem_band"]
-READING_TYPE = "struct<sample_id:bigint,cpu_pct:int,mem_pct:int,cpu_band:string,mem_band:string>"
 
 
 def read_samples(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,71 +61,13 @@ def _reading(cpu=CPU_THRESHOLDS, mem=MEM_THRESHOLDS):
     )
 
 
-def readings_stream(samples: DataFrame, interval_s: int = 5) -> DataFrame:
-    """Per closed window and reported host: the counted sample with greatest
-    (ts, sample_id), graded.  Append mode; each row is emitted once."""
-    d = deadline_s(interval_s)
-    w = _with_window(samples, interval_s)
-    step = F.lit(interval_s * 1_000_000)
-    data = F.struct(
-        F.timestamp_micros(F.col("tick") * step).alias("t"),
-        F.col("host").alias("host"),
-        F.when(F.col("counted"), _reading()).alias("p"),
-        F.when(F.col("counted"), F.struct("ts_us", "sample_id")).alias("o"),
-    )
-    clock = F.struct(
-        F.timestamp_micros(F.col("recv_us")).alias("t"),
-        F.lit(None).cast("string").alias("host"),
-        F.lit(None).cast(READING_TYPE).alias("p"),
-        F.lit(None).cast("struct<ts_us:bigint,sample_id:bigint>").alias("o"),
-    )
-    events = w.select(F.explode(F.array(data, clock)).alias("e")).select("e.*")
-    best = (
-        events.withWatermark("t", f"{d} seconds")
-        .groupBy(F.window("t", f"{interval_s} seconds").alias("w"), "host")
-        .agg(F.max_by("p", "o").alias("r"))
-    )
-    start_us = F.unix_micros(F.col("w.start"))
-    return best.where(F.col("r").isNotNull()).select(
-        tick_start(floor_div(start_us, step), interval_s).alias("window_start"),
-        "host", *[F.col(f"r.{f}").alias(f) for f in READING_FIELDS],
-    )
-
-
-def late_stream(samples: DataFrame, interval_s: int = 5) -> DataFrame:
-    """Samples that missed their window's deadline: the side output of the
-    readings stream.  Stateless, so it runs beside the readings query."""
-    w = _with_window(samples, interval_s)
-    delay = (F.col("recv_us") - (F.col("tick") + 1) * F.lit(interval_s * 1_000_000)) / F.lit(1e6)
-    return w.where(~F.col("counted")).select(
-        "sample_id", "host", "ts", "received_at",
-        tick_start("tick", interval_s).alias("window_start"), delay.alias("delay_s"),
-    )
-
-
-def usage_late_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      interval_s: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the late-sample side output into a Parquet table; return it with one
-    row per sample id (repeated deliveries are identical rows)."""
-    out = late_stream(read_samples(spark, source, max_files_per_trigger), interval_s)
-    writer = (
-        out.writeStream.format("parquet").outputMode("append")
-        .option("path", sink).option("checkpointLocation", checkpoint)
-    )
-    run_available(writer)
-    return scan_parquet(spark, sink).dropDuplicates(["sample_id"])
-
-
-def usage_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                 interval_s: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the per-window readings stream into a Parquet table; return it."""
-    out = readings_stream(read_samples(spark, source, max_files_per_trigger), interval_s)
-    writer = (
-        out.writeStream.format("parquet").outputMode("append")
-        .option("path", sink).option("checkpointLocation", checkpoint)
-    )
-    run_available(writer)
-    return scan_parquet(spark, sink)
+def usage_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, interval_s: int = 5,
+                 max_files_per_trigger: int | None = None, kind: str = "readings") -> DataFrame:
+    """Stream samples into closed-window readings, with the late samples as a
+    side output of the same stream; return the output ``kind``, ``readings`` or
+    ``late``."""
+    run_monitor(spark, source, None, sink, checkpoint, interval_s, max_files_per_trigger, ("readings", "late"))
+    return read_monitor_output(spark, sink, kind)
 
 
 class MonitorBatchWriter:
@@ -157,15 +86,18 @@ class MonitorBatchWriter:
 
     OUTPUTS = ("readings", "snapshot", "board", "late")
 
-    def __init__(self, roster: DataFrame, out: str, interval_s: int = 5, outputs=OUTPUTS):
+    def __init__(self, roster: DataFrame | None, out: str, interval_s: int = 5, outputs=OUTPUTS):
         unknown = set(outputs) - set(self.OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {self.OUTPUTS}")
+        if roster is None and {"snapshot", "board"} & set(outputs):
+            raise ValueError("snapshots and boards need a roster")
         self.roster = roster
         self.out = out.rstrip("/")
         self.interval_s = interval_s
         self.outputs = tuple(outputs)
         self._slots = None
+        self._own_state: set[int] = set()
 
     def _roster_slots(self):
         """Roster slots and their count, computed once for the life of the stream."""
@@ -176,16 +108,26 @@ class MonitorBatchWriter:
         return self._slots
 
     # -- state -------------------------------------------------------------
-    def _batches(self, spark, kind: str) -> list[int]:
-        return completed_batches(spark, f"{self.out}/{kind}")
-
     def _previous(self, spark, batch_id: int):
-        done = [b for b in self._batches(spark, "progress") if b < batch_id]
-        if not done:
+        """Progress and open readings left by the batch before, if any sample came yet."""
+        if batch_id == 0:
+            return None, None
+        row = scan_parquet(spark, f"{self.out}/progress/batch_id={batch_id - 1}").first()
+        if row["max_recv_us"] is None:
             return None, None
-        prev = max(done)
-        row = scan_parquet(spark, f"{self.out}/progress/batch_id={prev}").first()
-        return row, scan_parquet(spark, f"{self.out}/open/batch_id={prev}")
+        return row, scan_parquet(spark, f"{self.out}/open/batch_id={batch_id - 1}")
+
+    def _write_progress(self, spark, batch_id: int, *values) -> None:
+        """Complete a batch, and drop the state that this writer left two batches
+        ago: a replay needs only the batch before."""
+        progress = spark.createDataFrame(
+            [(batch_id, *values)],
+            "batch_id bigint, max_recv_us bigint, first_tick bigint, last_final_tick bigint")
+        write_parquet(progress.coalesce(1), f"{self.out}/progress/batch_id={batch_id}")
+        if batch_id - 2 in self._own_state:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.out}/open/batch_id={batch_id - 2}")
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._own_state.remove(batch_id - 2)
 
     # -- one batch ---------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -203,6 +145,7 @@ class MonitorBatchWriter:
                 max_recv = max(stats["recv"], prev["max_recv_us"]) if prev else stats["recv"]
                 first = min(stats["first"], prev["first_tick"]) if prev else stats["first"]
             if max_recv is None:
+                self._write_progress(spark, batch_id, None, None, None)
                 return
             last = (max_recv - d_us) // step - 1
             prev_first = prev["first_tick"] if prev else None
@@ -214,7 +157,7 @@ class MonitorBatchWriter:
             best = candidates.groupBy("tick", "host").agg(
                 F.max_by("p", "o").alias("p"), F.max("o").alias("o")).persist()
             newly = [(first, last)] if prev is None else [
-                (first, min(prev_first - 1, last)), (max(prev_last + 1, first), last)]
+                (first, min(prev_first - 1, last)), (max(prev_last + 1, prev_first), last)]
             newly = [(a, b) for a, b in newly if a <= b]
             in_new = F.lit(False)
             for a, b in newly:
@@ -223,10 +166,8 @@ class MonitorBatchWriter:
 
             self._write_outputs(spark, batch_id, rows, closed, newly)
             write_parquet(best.where(F.col("tick") > last), f"{self.out}/open/batch_id={batch_id}")
-            progress = spark.createDataFrame(
-                [(batch_id, int(max_recv), int(first), int(last))],
-                "batch_id bigint, max_recv_us bigint, first_tick bigint, last_final_tick bigint")
-            write_parquet(progress.coalesce(1), f"{self.out}/progress/batch_id={batch_id}")
+            self._own_state.add(batch_id)
+            self._write_progress(spark, batch_id, int(max_recv), int(first), int(last))
             best.unpersist()
         finally:
             rows.unpersist()
@@ -304,7 +245,7 @@ def read_monitor_output(spark: SparkSession, out: str, kind: str) -> DataFrame:
     return df.dropDuplicates(["sample_id"]) if kind == "late" else df
 
 
-def run_monitor(spark: SparkSession, source: str, roster: DataFrame, out: str, checkpoint: str,
+def run_monitor(spark: SparkSession, source: str, roster: DataFrame | None, out: str, checkpoint: str,
                 interval_s: int = 5, max_files_per_trigger: int | None = None,
                 outputs=MonitorBatchWriter.OUTPUTS) -> str:
     """Run the snapshot and board stream over samples landing at ``source``.

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from nightjar.schemas import OBSERVATION_COLUMNS, USAGE_SAMPLE_SCHEMA
-from nightjar.streaming.observation_files import file_stream, incremental_stage
+from nightjar.streaming.observation_files import file_stream, incremental_stage, with_dense_ids
 from nightjar.streaming.usage import read_monitor_output, run_monitor, usage_stream
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
@@ -156,3 +156,33 @@ def test_incremental_stage_ledger(spark, workdir):
     incremental_stage(spark, landing, staged, ckpt)
     ledger = sorted((r.file_name, r.batch_id) for r in taken_files(spark, staged).collect())
     assert [f for f, _ in ledger] == ["a.csv", "b.csv"] and ledger[0][1] < ledger[1][1]
+
+
+def _samples_at(spark, source, rows, index):
+    """Made-up samples: (id, host, measured, received), in seconds after T0."""
+    _land_samples(spark, source, [(i, h, t, r, 50.0, 1, 2) for i, h, t, r in rows], index)
+
+
+def test_windows_before_a_short_first_batch_are_written_once(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, n) for n in ("src", "out", "ckpt"))
+    roster = spark.createDataFrame(ROSTER, "host string, position int, role string")
+    for i, rows in enumerate([[(1, "m0", 500.1, 500.2)], [(2, "m0", 470.0, 501.0), (3, "m0", 520.0, 520.1)]]):
+        _samples_at(spark, source, rows, i)
+        run_monitor(spark, source, roster, out, ckpt, 5, max_files_per_trigger=1, outputs=("board",))
+    ticks = sorted(int((r.tick_start - T0).total_seconds()) for r in read_monitor_output(spark, out, "board").collect())
+    assert ticks == list(range(470, 515, 5))
+
+
+def test_fast_clock_leaves_other_hosts_alone(spark, workdir):
+    source, sink, ckpt = (os.path.join(workdir, n) for n in ("src", "sink", "ckpt"))
+    waves = [[(1, "fast", 161.0, 101.0)], [(2, "slow", 102.0, 102.1)], [(3, "slow", 119.0, 119.1)]]
+    for i, rows in enumerate(waves):
+        _samples_at(spark, source, rows, i)
+        got = usage_stream(spark, source, sink, ckpt, 5, max_files_per_trigger=1)
+    assert [(r.host, r.sample_id) for r in got.collect()] == [("slow", 2)]
+
+
+def test_ids_go_on_without_gaps(spark):
+    rows = spark.range(0, 10, 1, 4).withColumnRenamed("id", "n")
+    first = 1 << 45  # as after very many batches
+    assert sorted(r.oid for r in with_dense_ids(rows, first).collect()) == list(range(first, first + 10))
