@@ -35,11 +35,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Of rows with equal ids one stays. Rows without an id can't be told apart and all stay.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, distance=3)
-    kept = stored(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept")
-    single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    groups = stored(simhash.near_duplicate_groups(docs, shingle_words=3, distance=3), "groups")
+    # Far fewer documents go than stay, so the join is on those that go.
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"), "repeated")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        single = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(single)
+    return kept.select(docs.columns)
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
