@@ -155,16 +155,53 @@ def observation_columns(df: DataFrame) -> DataFrame:
     return df.select(*OBSERVATION_COLUMNS)
 
 
+def program_instruments(df: DataFrame) -> DataFrame:
+    """Per non-NULL program and normalised instrument: rows and total finite
+    exposure, with the program's share of the exposure of all rows."""
+    exposure = lenient_number("exposition_time", "float")
+    finite = F.when(is_finite(F.col("exposure")), F.col("exposure").cast("double"))
+    used = df.select("program_id", normalised_instrument().alias("instrument"), exposure.alias("exposure"))
+    archive = used.agg(F.sum(finite)).first()[0]
+    per_program = F.sum("total_exposure_s").over(Window.partitionBy("program_id"))
+    return (
+        used.where(F.col("program_id").isNotNull())
+        .groupBy("program_id", "instrument")
+        .agg(F.count(F.lit(1)).alias("observations"), F.sum(finite).alias("total_exposure_s"))
+        .withColumn("program_share", F.try_divide(per_program, F.lit(archive).cast("double")))
+    )
+
+
+def collaborations(df: DataFrame) -> DataFrame:
+    """Pairs of people whose names stand in the same observing programs: how many
+    programs, and the latest observation time text of any of them.
+
+    A person counts once per program before the pairs are made, however many
+    rows the program has.
+    """
+    rows = df.where(F.col("program_id").isNotNull())
+    name = F.regexp_replace(F.col("name"), _EDGE_SPACE, "").alias("name")
+    people = rows.select("program_id", F.explode(F.split("investigators", "/")).alias("name")).select("program_id", name)
+    members = people.where("name <> ''").distinct()
+    last = rows.groupBy("program_id").agg(F.max("obs_timestamp").alias("last_obs"))
+    pairs = members.withColumnRenamed("name", "person_a").join(members.withColumnRenamed("name", "person_b"), "program_id")
+    return (
+        pairs.where("person_a < person_b")
+        .join(last, "program_id")
+        .groupBy("person_a", "person_b")
+        .agg(F.count(F.lit(1)).alias("programs"), F.max("last_obs").alias("last_obs"))
+    )
+
+
 def redeliveries(df: DataFrame) -> DataFrame:
     """Dataset ids delivered in more than one version (rows differing in any
     column): rows, distinct versions, distinct seeing texts, and the least and
     greatest release date text."""
     rows = df.select(*OBSERVATION_COLUMNS).where(F.col("dataset_id").isNotNull())
-    version = F.struct(*[F.col(c) for c in OBSERVATION_COLUMNS])
-    per_key = rows.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(version).alias("versions"),
-        F.count_distinct("seeing").alias("seeing_values"),
+    versions = rows.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = versions.groupBy("dataset_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.size(F.collect_set("seeing")).cast("long").alias("seeing_values"),
         F.min("release_date").alias("first_release"),
         F.max("release_date").alias("last_release"),
     )

@@ -98,6 +98,16 @@ def observation_program_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return obs.program_summary(_observations(spark, tables_dir))
 
 
+def observation_program_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per program and instrument: observations, exposure and the program's share of all exposure."""
+    return obs.program_instruments(_observations(spark, tables_dir))
+
+
+def observation_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who has shared observing programs with whom, to check for conflicts of interest."""
+    return obs.collaborations(_observations(spark, tables_dir))
+
+
 def observation_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset ids that arrived in more than one version, for re-delivery review."""
     return obs.redeliveries(_observations(spark, tables_dir))
