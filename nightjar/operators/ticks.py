@@ -22,6 +22,7 @@ checked.  Tick bounds are two scalars from one aggregate.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightjar.functions.exact import floor_div
 from nightjar.functions.time import tick_of, tick_start
 from nightjar.functions.usage import (
     CPU_THRESHOLDS,
@@ -289,30 +290,60 @@ def host_availability(samples: DataFrame, roster: DataFrame, interval_s: int = 5
     )
 
 
+def _day(tick, interval_s: int) -> Column:
+    """Number of the day holding the start of a tick."""
+    return floor_div(tick * F.lit(int(interval_s)), F.lit(86_400))
+
+
+def unbroken_runs(readings: DataFrame, key: str, interval_s: int, **measures: Column) -> DataFrame:
+    """Maximal runs of consecutive ticks of each ``key``: ``first`` and ``last``
+    tick, ``ticks``, and the greatest value of each of ``measures``.
+
+    Runs are found within single days, so that no task gets the whole history of
+    a key.  Only the runs that touch the edge of a day, at most two for each
+    day, then meet to be joined.
+    """
+    named = readings.select(key, "tick", *[m.alias(n) for n, m in measures.items()]).withColumn(
+        "day", _day(F.col("tick"), interval_s))
+    run = F.col("tick") - F.row_number().over(Window.partitionBy(key, "day").orderBy("tick"))
+    within = named.withColumn("run", run).groupBy(key, "day", "run").agg(
+        F.min("tick").alias("first"), F.max("tick").alias("last"),
+        F.count(F.lit(1)).alias("ticks"), *[F.max(n).alias(n) for n in measures])
+    at_edge = (_day(F.col("first") - 1, interval_s) != F.col("day")) | (_day(F.col("last") + 1, interval_s) != F.col("day"))
+    # Runs inside a day are told apart by it; those at edges of days share a NULL.
+    scoped = within.withColumn("scope", F.when(~at_edge, F.col("day")))
+    order = Window.partitionBy(key, "scope").orderBy("first")
+    begins = F.coalesce(F.lag("last").over(order) + 1 != F.col("first"), F.lit(True)).cast("long")
+    numbered = scoped.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
+    return numbered.groupBy(key, "scope", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("ticks").alias("ticks"), *[F.max(n).alias(n) for n in measures]).drop("scope", "run")
+
+
+def with_previous(readings: DataFrame, key: str, value: str, interval_s: int) -> DataFrame:
+    """``readings`` with ``previous``: the ``value`` at the key's reading before,
+    NULL for its first.  Values must not be NULL.
+
+    Rows are ordered within single days; a day's first reading takes the last
+    value of the day before it that has any, from one row per key and day.
+    """
+    dayed = readings.withColumn("day", _day(F.col("tick"), interval_s))
+    ends = dayed.groupBy(key, "day").agg(F.max_by(value, "tick").alias("end"))
+    carried = ends.select(key, "day", F.lag("end").over(Window.partitionBy(key).orderBy("day")).alias("carried"))
+    inside = F.lag(value).over(Window.partitionBy(key, "day").orderBy("tick"))
+    return dayed.withColumn("inside", inside).join(carried, [key, "day"]).withColumn(
+        "previous", F.coalesce("inside", "carried")).drop("day", "inside", "carried")
+
+
 def high_episodes(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
                   cpu=CPU_THRESHOLDS) -> DataFrame:
     """Per roster host: maximal runs of consecutive ticks whose reading is in the
-    high CPU band.
-
-    Gaps and islands: within a host, ``tick - row_number`` is constant along a
-    run of consecutive ticks.  The window's partition is one host's high
-    readings, at most one per tick of the span.
-    """
+    high CPU band."""
     slots = broadcast_if_small(roster_slots(roster))
     cpu_pct = cpu_percent("cpu_idle_pct")
     latest = latest_per_tick(samples, slots, interval_s, {"cpu_pct": cpu_pct})
-    high = latest.where(band(F.col("p.cpu_pct"), cpu) == F.lit("high")).select(
-        "slot", "tick", F.col("p.cpu_pct").alias("cpu_pct")
-    )
-    run = F.col("tick") - F.row_number().over(Window.partitionBy("slot").orderBy("tick"))
-    runs = (
-        high.withColumn("run", run)
-        .groupBy("slot", "run")
-        .agg(
-            F.min("tick").alias("first"), F.max("tick").alias("last"),
-            F.count(F.lit(1)).alias("ticks"), F.max("cpu_pct").alias("peak_cpu_pct"),
-        )
-    )
+    high = latest.where(band(F.col("p.cpu_pct"), cpu) == F.lit("high"))
+    runs = unbroken_runs(high, "slot", interval_s, peak_cpu_pct=F.col("p.cpu_pct"))
     return runs.join(slots, "slot").select(
         "host",
         tick_start("first", interval_s).alias("start_tick"),
@@ -333,10 +364,8 @@ def host_gaps(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> Dat
     """Per roster host: maximal runs of ticks without any of its samples, within
     the span from the tick of the earliest sample to that of the latest.
 
-    Each host's distinct reading ticks are ordered once (a window per host over
-    at most one row per tick of the span); a gap lies between consecutive
-    reading ticks, before the first and after the last.  A host that never
-    reports has one gap covering the whole span.
+    A gap lies between consecutive reading ticks, before the first and after the
+    last.  A host that never reports has one gap covering the whole span.
     """
     bounds = tick_bounds(samples, interval_s)
     if bounds is None:
@@ -348,13 +377,12 @@ def host_gaps(samples: DataFrame, roster: DataFrame, interval_s: int = 5) -> Dat
     # Sentinels just outside the span close the leading and trailing gaps.
     edges = slots.select("host", F.explode(F.array(F.lit(first - 1), F.lit(last + 1))).alias("tick"))
     ticks = seen.unionByName(edges)
-    prev = F.lag("tick").over(Window.partitionBy("host").orderBy("tick"))
-    gaps = ticks.withColumn("prev", prev).where(F.col("tick") - F.col("prev") > 1)
+    gaps = with_previous(ticks, "host", "tick", interval_s).where(F.col("tick") - F.col("previous") > 1)
     return gaps.select(
         "host",
-        tick_start(F.col("prev") + 1, interval_s).alias("gap_start"),
+        tick_start(F.col("previous") + 1, interval_s).alias("gap_start"),
         tick_start("tick", interval_s).alias("gap_end"),
-        (F.col("tick") - F.col("prev") - 1).cast("long").alias("ticks"),
+        (F.col("tick") - F.col("previous") - 1).cast("long").alias("ticks"),
     )
 
 
@@ -367,10 +395,8 @@ def band_transitions(samples: DataFrame, roster: DataFrame, interval_s: int = 5,
     latest = latest_per_tick(samples, slots, interval_s, {"cpu_pct": cpu_percent("cpu_idle_pct")})
     graded = latest.select("slot", "tick", band(F.col("p.cpu_pct"), cpu).alias("band")).where(
         F.col("band").isNotNull())
-    previous = F.lag("band").over(Window.partitionBy("slot").orderBy("tick"))
-    changes = graded.withColumn("from_band", previous).where(
-        F.col("from_band").isNotNull() & (F.col("from_band") != F.col("band")))
-    counts = changes.groupBy("slot", "from_band", F.col("band").alias("to_band")).agg(
+    changes = with_previous(graded, "slot", "band", interval_s).where(F.col("previous") != F.col("band"))
+    counts = changes.groupBy("slot", F.col("previous").alias("from_band"), F.col("band").alias("to_band")).agg(
         F.count(F.lit(1)).alias("transitions"))
     return counts.join(slots, "slot").select("host", "from_band", "to_band", "transitions")
 

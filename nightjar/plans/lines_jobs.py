@@ -8,9 +8,10 @@ file landed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightjar.operators.row_id import add_row_id
 from nightjar.operators.sizing import broadcast_if_small
 from nightjar.schemas import OBSERVATION_COLUMNS
-from nightjar.sources.files import write_parquet
+from nightjar.sources.files import scan_parquet, write_parquet
 from nightjar.sources.lines import line_reason, parse_csv_lines
 from nightjar.sources.tables import read_table, scratch_path
 
@@ -30,12 +31,11 @@ def clean_records(lines: DataFrame) -> DataFrame:
     return parse_csv_lines(clean, "line", keep=["file_name", "line_no"])
 
 
-def split_lines(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Write quarantined lines to ``quarantine_path`` (when given) and return the
-    clean records for ingest."""
-    if quarantine_path:
-        write_parquet(quarantine_lines(lines), quarantine_path)
-    return clean_records(lines)
+def split_lines(lines: DataFrame, quarantine_path: str, staged_path: str) -> None:
+    """Write quarantined lines to ``quarantine_path``, and the clean records with
+    row ids to ``staged_path``, the staged table that parsing goes on from."""
+    write_parquet(quarantine_lines(lines), quarantine_path)
+    write_parquet(add_row_id(clean_records(lines)), staged_path)
 
 
 def merge_observations(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -64,19 +64,18 @@ def landed_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     return clean_records(lines).join(manifest, "file_name")
 
 
-def observation_line_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def observation_line_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None,
+                                staged: str | None = None) -> DataFrame:
     """Raw observation lines set aside, with the reason, written to ``target``
-    (replacing it) and read back.  The clean records go on to ingest through
-    :func:`split_lines`."""
-    from nightjar.sources.files import scan_parquet
-
+    and read back.  The clean records are staged for ingest at ``staged``.  Both
+    folders are replaced."""
     target = target or scratch_path(spark, "observation_line_quarantine")
-    split_lines(read_table(spark, tables_dir, "observation_lines"), target)
+    staged = staged or scratch_path(spark, "observation_clean_lines")
+    split_lines(read_table(spark, tables_dir, "observation_lines"), target, staged)
     return scan_parquet(spark, target)
 
 
-def observation_dataset_upsert(spark: SparkSession, tables_dir: str, root: str | None = None,
-                               files_per_version: int | None = None) -> DataFrame:
+def observation_dataset_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The observation table keyed by dataset_id after applying every landed
     file in landing order (latest record wins), with the winning line.
 
@@ -88,7 +87,7 @@ def observation_dataset_upsert(spark: SparkSession, tables_dir: str, root: str |
     lines = read_table(spark, tables_dir, "observation_lines")
     files = read_table(spark, tables_dir, "observation_files")
     root = root or scratch_path(spark, "observation_dataset_upsert")
-    return keyed_observations(upsert_landed(spark, lines, files, root, files_per_version))
+    return keyed_observations(upsert_landed(spark, lines, files, root))
 
 
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Batch jobs over the ``observations`` table (32 raw string columns)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightjar.operators import observations as obs
 from nightjar.operators.aggregates import count_rows
 from nightjar.operators.row_id import add_row_id
 from nightjar.schemas import OBSERVATION_COLUMNS
 from nightjar.sources.files import scan_parquet, write_csv, write_parquet
+from nightjar.sources.object_store import read_table_at, write_table_at
 from nightjar.sources.tables import read_table, scratch_path
 
 
@@ -63,9 +65,13 @@ def observation_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return obs.dedupe_rows(_observations(spark, tables_dir).select(*OBSERVATION_COLUMNS))
 
 
-def observation_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per measure column: rows, NULL text, parsed and rejected values."""
-    return obs.parse_report(_observations(spark, tables_dir))
+def observation_parse_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the float-parsed observations to ``target`` (replacing it) and report
+    on them: per measure column, rows, NULL text, parsed and rejected values."""
+    target = target or scratch_path(spark, "observation_parse_report")
+    raw = _observations(spark, tables_dir)
+    write_parquet(obs.parse_floats(raw), target)
+    return obs.parse_report(raw)
 
 
 def observation_exposure_by_instrument(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,28 +139,14 @@ def observation_target_revisits(spark: SparkSession, tables_dir: str) -> DataFra
     return obs.target_revisits(_observations(spark, tables_dir))
 
 
-def object_store_io(spark: SparkSession, tables_dir: str, env=None) -> DataFrame:
-    """Resolve each landed file's object-store URI into the pieces a reader
-    needs: scheme, bucket, object key, the Hadoop filesystem class and the
-    credentials provider the environment selects (NULL without credentials).
-    """
-    import os
-
-    from nightjar.sources.object_store import MissingCredentials, s3a_options
+def object_store_io(spark: SparkSession, tables_dir: str, target: str | None = None, env=None) -> DataFrame:
+    """Copy the landing manifest to the URI ``target`` (replacing it) and read it
+    back from there.
 
+    For an ``s3a://`` target, credentials come from ``env``, by default the
+    process environment; without them nothing is written and the job fails.
+    """
+    target = target or scratch_path(spark, "object_store_io")
     env = os.environ if env is None else env
-    try:
-        provider = s3a_options(env)["spark.hadoop.fs.s3a.aws.credentials.provider"]
-    except MissingCredentials:
-        provider = None
-    files = read_table(spark, tables_dir, "observation_files")
-    uri = F.col("source_uri")
-    scheme = F.regexp_extract(uri, r"^([A-Za-z][A-Za-z0-9+.-]*)://", 1)
-    return files.select(
-        "file_name", "source_uri", "landed_at",
-        F.nullif(scheme, F.lit("")).alias("scheme"),
-        F.nullif(F.regexp_extract(uri, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]+)", 1), F.lit("")).alias("bucket"),
-        F.nullif(F.regexp_extract(uri, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/(.*)$", 1), F.lit("")).alias("object_key"),
-        F.when(scheme.isin("s3a", "s3"), F.lit("org.apache.hadoop.fs.s3a.S3AFileSystem")).alias("filesystem"),
-        F.lit(provider).cast("string").alias("credentials_provider"),
-    )
+    write_table_at(read_table(spark, tables_dir, "observation_files"), target, env)
+    return read_table_at(spark, target, env)

@@ -1,92 +1,109 @@
 """A table of observations keyed by dataset_id, kept up to date as files land.
 
-The table lives under a root folder as numbered versions, ``v=<k>``, each a
-complete Parquet copy of the table (32 columns, plus the landing time, file
-name and line number of each winning record) and a ledger of the files
-applied so far.  A run:
-
-1. finds the newest complete version (its ledger holds a ``_SUCCESS`` marker);
-2. takes the landed files missing from that ledger (an anti-join);
-3. merges their clean records into the table (the record with the greatest
-   landing time, file name and line number wins its key) and writes one new
-   version, or one version per ``files_per_version`` files in landing order.
-
-A version is written in full before its ledger, so a run stopped part way
-leaves the previous version current, and the next run redoes the group.
-Running again with no new files writes nothing.  Reading a version never
-overlaps writing it, because each version has its own folder.
+A dataset's partition follows from its id alone: the month named in it, or
+``other``.  New files mostly hold recent nights, so a run rewrites the few
+months they touch and leaves every other month's files as they are.
+
+Under the table's root, version ``k`` has a folder ``v=<k>`` with
+
+``new``         the winning records of the files that this version applied;
+``table``       the months that it rewrote, 32 columns plus the landing time,
+                file name and line number of each winning record;
+``partitions``  for every month of the table, the version that holds it;
+``files``       all files applied so far, written last: a version counts once
+                this folder is complete.
+
+A run stopped part way leaves the version before it current, and the next run
+starts a new version.  Running again with no new files writes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.plans.lines_jobs import landed_records, merge_observations
 from nightjar.schemas import OBSERVATION_COLUMNS
 from nightjar.sources.files import scan_parquet, write_parquet
 
+_MONTH = r"\.((?:19|20)\d{2}-(?:0[1-9]|1[0-2]))-"
+
+
+def partition_of(dataset_id: str = "dataset_id") -> Column:
+    """The partition of a dataset: the month in its id, or ``other``."""
+    month = F.regexp_extract(dataset_id, _MONTH, 1)
+    return F.when(month == "", F.lit("other")).otherwise(month)
 
-def _fs(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+def _started_and_complete(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(root)):
+        return [], []
+    names = [status.getPath().getName() for status in fs.listStatus(path(root))]
+    started = sorted(int(name[2:]) for name in names if name.startswith("v="))
+    return started, [v for v in started if fs.exists(path(f"{root}/v={v}/files/_SUCCESS"))]
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, oldest first."""
-    fs, jvm = _fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
-    if not fs.exists(Path(root)):
-        return []
-    found = []
-    for status in fs.listStatus(Path(root)):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(Path(f"{root}/{name}/files/_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+    return _started_and_complete(spark, root.rstrip("/"))[1]
+
+
+def _held_by(spark: SparkSession, root: str, version: int) -> dict[str, int]:
+    """Each partition of a version, one per month of observing, and the version that wrote it."""
+    return {r["part"]: r["version"] for r in scan_parquet(spark, f"{root}/v={version}/partitions").collect()}
+
+
+def _folders(root: str, held: dict[str, int]) -> list[str]:
+    return [f"{root}/v={version}/table/part={part}" for part, version in held.items()]
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version of the keyed table, or None."""
+    root = root.rstrip("/")
     done = versions(spark, root)
-    return scan_parquet(spark, f"{root}/v={done[-1]}/table") if done else None
+    held = _held_by(spark, root, done[-1]) if done else {}
+    return spark.read.parquet(*_folders(root, held)) if held else None
+
 
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Partition folders that older versions need and the newest does not.
 
-def upsert_landed(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str,
-                  files_per_version: int | None = None) -> DataFrame:
-    """Apply landed files not yet in the table, in landing order; return the
-    newest table."""
+    Once nobody reads an older version any more, these can be deleted.
+    """
     root = root.rstrip("/")
-    done = versions(spark, root)
-    table = scan_parquet(spark, f"{root}/v={done[-1]}/table") if done else None
-    applied = scan_parquet(spark, f"{root}/v={done[-1]}/files") if done else None
+    each = [set(_folders(root, _held_by(spark, root, v))) for v in versions(spark, root)]
+    return sorted(set().union(*each[:-1]) - each[-1]) if each else []
+
+
+def upsert_landed(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Apply the landed ``files`` that the table lacks; return the newest table.
+
+    The record with the greatest landing time, file name and line number wins
+    its key, so files may be applied one by one, together or late.
+    """
+    root = root.rstrip("/")
+    started, done = _started_and_complete(spark, root)
     manifest = files.select("file_name", "landed_at")
+    applied = scan_parquet(spark, f"{root}/v={done[-1]}/files") if done else None
     pending = manifest if applied is None else manifest.join(applied, "file_name", "left_anti")
-    if files_per_version:
-        # Splitting into versions by file count needs the pending names in
-        # landing order; the manifest has one row per landed file.
-        order = [r.file_name for r in
-                 pending.orderBy("landed_at", "file_name").select("file_name").collect()]
-        groups = [order[i:i + files_per_version] for i in range(0, len(order), files_per_version)]
-    else:
-        groups = [None] if pending.limit(1).count() else []
-    version = done[-1] if done else 0
-    for group in groups:
-        if group is None:
-            new_lines = lines.join(pending.select("file_name"), "file_name", "left_semi")
-            taken = pending.select("file_name")
-        else:
-            new_lines = lines.where(F.col("file_name").isin(group))
-            taken = manifest.where(F.col("file_name").isin(group)).select("file_name")
-        table = merge_observations(table, landed_records(new_lines, files))
-        version += 1
-        write_parquet(table, f"{root}/v={version}/table")
-        table = scan_parquet(spark, f"{root}/v={version}/table")
-        ledger = taken if applied is None else applied.unionByName(taken)
-        write_parquet(ledger, f"{root}/v={version}/files")
-        applied = scan_parquet(spark, f"{root}/v={version}/files")
-    if table is None:
-        return merge_observations(None, landed_records(lines.limit(0), files))
-    return table
+    if not pending.isEmpty():
+        version = started[-1] + 1 if started else 1
+        folder = f"{root}/v={version}"
+        new_lines = lines.join(pending.select("file_name"), "file_name", "left_semi")
+        write_parquet(merge_observations(None, landed_records(new_lines, pending)), f"{folder}/new")
+        new = scan_parquet(spark, f"{folder}/new")
+        touched = [r["part"] for r in new.select(partition_of().alias("part")).distinct().collect()]
+        held = _held_by(spark, root, done[-1]) if done else {}
+        rewritten = {part: held[part] for part in touched if part in held}
+        merged = merge_observations(spark.read.parquet(*_folders(root, rewritten)), new) if rewritten else new
+        parts = merged.withColumn("part", partition_of()).hint("rebalance", F.col("part"))
+        parts.write.partitionBy("part").parquet(f"{folder}/table")
+        held |= dict.fromkeys(touched, version)
+        write_parquet(spark.createDataFrame(list(held.items()), "part string, version int").coalesce(1), f"{folder}/partitions")
+        taken = pending.select("file_name")
+        write_parquet(taken if applied is None else applied.unionByName(taken), f"{folder}/files")
+    table = current_table(spark, root)
+    return merge_observations(None, landed_records(lines.limit(0), files)) if table is None else table
 
 
 def keyed_observations(table: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ object storage once the session carries them.
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 TEMPORARY_PROVIDER = "org.apache.hadoop.fs.s3a.TemporaryAWSCredentialsProvider"
 SIMPLE_PROVIDER = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
 S3A_FILESYSTEM = "org.apache.hadoop.fs.s3a.S3AFileSystem"
@@ -51,6 +53,25 @@ def s3a_options(env: Mapping[str, str], endpoint: str = "s3.amazonaws.com") -> d
     return options
 
 
+def access_options(uri: str, env: Mapping[str, str]) -> dict:
+    """Reader and writer options for a table at ``uri``: the S3A settings for an
+    ``s3a://`` URI, nothing for other stores."""
+    if not uri.lower().startswith("s3a://"):
+        return {}
+    prefix = "spark.hadoop."
+    return {k.removeprefix(prefix): v for k, v in s3a_options(env).items() if k.startswith(prefix)}
+
+
+def write_table_at(df: DataFrame, uri: str, env: Mapping[str, str]) -> None:
+    """Write ``df`` as Parquet at ``uri``, replacing whatever was there."""
+    df.write.mode("overwrite").options(**access_options(uri, env)).parquet(uri)
+
+
+def read_table_at(spark: SparkSession, uri: str, env: Mapping[str, str]) -> DataFrame:
+    """Read the Parquet table at ``uri``."""
+    return spark.read.options(**access_options(uri, env)).parquet(uri)
+
+
 def redacted(options: Mapping[str, str]) -> dict:
     """A copy of ``options`` safe to log: secrets and tokens are masked."""
     secret_keys = ("access.key", "secret.key", "session.token", "AWS_")

@@ -13,7 +13,7 @@ from nightjar.plans.ingest import run_observation_ingest
 from nightjar.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from nightjar.sources.files import scan_csv, scan_parquet, write_csv, write_parquet
 from nightjar.sources.object_store import (
-    SIMPLE_PROVIDER, TEMPORARY_PROVIDER, MissingCredentials, redacted, s3a_options,
+    SIMPLE_PROVIDER, TEMPORARY_PROVIDER, MissingCredentials, access_options, redacted, s3a_options,
 )
 
 
@@ -112,11 +112,28 @@ def test_s3a_options_choose_provider():
             s3a_options(missing)
 
 
-def test_object_store_manifest(spark, sf001):
-    out = observation_jobs.object_store_io(spark, sf001, env={})
-    rows = out.collect()
-    assert rows and all(r.scheme == "s3a" and r.bucket and r.object_key.endswith(r.file_name) for r in rows)
-    assert all(r.credentials_provider is None for r in rows)
+def test_table_at_a_uri_round_trip(spark, sf001, workdir):
+    target = f"file://{workdir}/manifest"
+    files = spark.read.parquet(os.path.join(sf001, "observation_files.parquet"))
+    for _ in range(2):  # the second run replaces the first
+        out = observation_jobs.object_store_io(spark, sf001, target, env={})
+        assert out.schema == files.schema and sorted(out.collect()) == sorted(files.collect())
+    assert all(f.startswith(target) for f in out.inputFiles())
+
+
+def test_object_store_needs_credentials(spark, sf001):
+    with pytest.raises(MissingCredentials):
+        observation_jobs.object_store_io(spark, sf001, "s3a://bucket/manifest", env={"AWS_ACCESS_KEY_ID": "x"})
+    # Made-up credentials for the test.
+    options = access_options("s3a://bucket/x", {"AWS_ACCESS_KEY_ID": "AKIDEXAMPLE", "AWS_SECRET_ACCESS_KEY": "y", "AWS_SESSION_TOKEN": "z"})
+    assert options["fs.s3a.session.token"] == "z" and all(k.startswith("fs.s3a.") for k in options)
+
+
+def test_parse_report_stands_beside_the_parsed_table(spark, sf001, workdir):
+    report = observation_jobs.observation_parse_report(spark, sf001, f"{workdir}/parsed").collect()
+    parsed = spark.read.parquet(f"{workdir}/parsed")
+    assert {r.column_name: r.parsed for r in report} == {
+        r.column_name: parsed.where(F.col(r.column_name).isNotNull()).count() for r in report}
 
 
 def test_command_line_runs_a_job(spark, sf001, workdir):

@@ -1,10 +1,12 @@
 """Raw CSV lines: validation, parsing and upsert against a plain-Python statement."""
 
 import collections
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import reference_csv as R
 from nightjar.plans import lines_jobs
@@ -128,11 +130,50 @@ def test_versioned_upsert_in_landing_order(spark, sf01, workdir):
     files = spark.read.parquet(os.path.join(sf01, "observation_files.parquet"))
     once = lines_jobs.observation_dataset_upsert(spark, sf01, os.path.join(workdir, "once"))
     root = os.path.join(workdir, "stepwise")
-    stepwise = upsert_landed(spark, lines, files, root, files_per_version=1)
-    n = files.count()
-    assert versions(spark, root) == list(range(1, n + 1))
-    again = upsert_landed(spark, lines, files, root, files_per_version=1)
-    assert versions(spark, root) == list(range(1, n + 1))
+    times = sorted(r.landed_at for r in files.select("landed_at").distinct().collect())
+    for time in times:
+        stepwise = upsert_landed(spark, lines, files.where(F.col("landed_at") <= F.lit(time)), root)
+    assert versions(spark, root) == list(range(1, len(times) + 1))
+    again = upsert_landed(spark, lines, files, root)
+    assert versions(spark, root) == list(range(1, len(times) + 1))
     cols = once.columns
     for other in (stepwise.select(*cols), again.select(*cols)):
         assert once.exceptAll(other).count() == 0 and other.exceptAll(once).count() == 0
+
+
+def _landed(spark, *records):
+    """Made-up landed files: (file name, day landed, dataset id, seeing)."""
+    line = lambda dataset, seeing: ",".join(["x"] * 13 + [dataset] + ["x"] * 15 + [seeing] + ["x"] * 2)
+    lines = [(name, 1, line(dataset, seeing)) for name, _, dataset, seeing in records]
+    files = [(name, dt.datetime(2025, 1, day)) for name, day, _, _ in records]
+    return (spark.createDataFrame(lines, "file_name string, line_no long, line string"),
+            spark.createDataFrame(files, "file_name string, landed_at timestamp_ntz"))
+
+
+def test_upsert_rewrites_only_the_months_it_touches(spark, workdir):
+    from nightjar.plans.upsert import current_table, superseded_folders, upsert_landed, versions
+
+    records = [("a", 1, "CAM.2024-01-05T00:00:00", "1"), ("b", 2, "CAM.2024-02-05T00:00:00", "2"), ("c", 3, "odd id", "3")]
+    lines, files = _landed(spark, *records)
+    upsert_landed(spark, lines, files, workdir)
+    before = {f for f in current_table(spark, workdir).inputFiles()}
+    lines, files = _landed(spark, *records, ("d", 5, "CAM.2024-02-05T00:00:00", "4"), ("e", 1, "CAM.2024-02-05T00:00:00", "5"))
+    table = upsert_landed(spark, lines, files, workdir)
+    assert {r.dataset_id: r.seeing for r in table.collect()} == {
+        "CAM.2024-01-05T00:00:00": "1", "CAM.2024-02-05T00:00:00": "4", "odd id": "3"}
+    gone = before - set(table.inputFiles())
+    assert len(gone) == 1 and "part=2024-02" in gone.pop() and len(before & set(table.inputFiles())) == 2
+    assert [f.split("/")[-1] for f in superseded_folders(spark, workdir)] == ["part=2024-02"]
+    os.makedirs(os.path.join(workdir, "v=3", "table"))  # a run that was stopped part way
+    assert versions(spark, workdir) == [1, 2]
+    lines, files = _landed(spark, ("f", 6, "CAM.2024-03-05T00:00:00", "6"))
+    assert upsert_landed(spark, lines, files, workdir).count() == 4 and versions(spark, workdir) == [1, 2, 4]
+
+
+def test_clean_lines_are_staged(spark, workdir):
+    lines, _ = _landed(spark, ("a", 1, "id", "1"))
+    broken = lines.withColumns({"line": F.lit("too,short"), "line_no": F.lit(2).cast("long")})
+    lines_jobs.split_lines(lines.union(broken), f"{workdir}/aside", f"{workdir}/staged")
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{workdir}/aside").collect()] == [(2, "field_count")]
+    staged = spark.read.parquet(f"{workdir}/staged").collect()
+    assert [(r.dataset_id, r.line_no) for r in staged] == [("id", 1)] and staged[0].oid >= 0

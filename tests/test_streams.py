@@ -153,9 +153,10 @@ def test_incremental_stage_ledger(spark, workdir):
     _write_csv(landing, "a.csv", [_record(1)], 1_700_000_000)
     incremental_stage(spark, landing, staged, ckpt)
     _write_csv(landing, "b.csv", [_record(2)], 1_700_000_100)
-    incremental_stage(spark, landing, staged, ckpt)
+    _write_csv(landing, "c.csv", ["", "  "], 1_700_000_200)
+    assert incremental_stage(spark, landing, staged, ckpt).count() == 2
     ledger = sorted((r.file_name, r.batch_id) for r in taken_files(spark, staged).collect())
-    assert [f for f, _ in ledger] == ["a.csv", "b.csv"] and ledger[0][1] < ledger[1][1]
+    assert [f for f, _ in ledger] == ["a.csv", "b.csv", "c.csv"] and ledger[0][1] < ledger[1][1]
 
 
 def _samples_at(spark, source, rows, index):
