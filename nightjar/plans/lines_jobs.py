@@ -8,6 +8,10 @@ file landed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightjar.functions.archive_text import (
+    declination_degrees, iso_date, iso_timestamp, right_ascension_degrees,
+)
+from nightjar.operators.observations import parse_floats
 from nightjar.operators.row_id import add_row_id
 from nightjar.operators.sizing import broadcast_if_small
 from nightjar.schemas import OBSERVATION_COLUMNS
@@ -90,6 +94,35 @@ def observation_dataset_upsert(spark: SparkSession, tables_dir: str, root: str |
     return keyed_observations(upsert_landed(spark, lines, files, root))
 
 
+def typed_observations(table: DataFrame) -> DataFrame:
+    """The 32 columns in order, with times, dates, coordinates and measures typed.
+
+    A value that does not read as its type is NULL; its row stays.
+    """
+    typed = {
+        "obs_timestamp": iso_timestamp("obs_timestamp"),
+        "template_start": iso_timestamp("template_start"),
+        "release_date": iso_date("release_date"),
+        "right_ascension": right_ascension_degrees("right_ascension"),
+        "declination": declination_degrees("declination"),
+    }
+    return parse_floats(table.select(*OBSERVATION_COLUMNS)).withColumns(typed)
+
+
+def observation_catalog(spark: SparkSession, tables_dir: str, target: str | None = None,
+                        quarantine: str | None = None) -> DataFrame:
+    """The archive's typed catalogue: the current version of every dataset.
+
+    Writes the catalogue to ``target`` and the lines set aside, with their
+    reason, to ``quarantine``.  Both folders are replaced.
+    """
+    target = target or scratch_path(spark, "observation_catalog")
+    quarantine = quarantine or scratch_path(spark, "observation_catalog_quarantine")
+    write_parquet(quarantine_lines(read_table(spark, tables_dir, "observation_lines")), quarantine)
+    write_parquet(typed_observations(observation_dataset_upsert(spark, tables_dir)), target)
+    return scan_parquet(spark, target)
+
+
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: its landing time, lines, lines per quarantine reason and
     clean records.  Files without any line count zero, and files that only the
