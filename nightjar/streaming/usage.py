@@ -28,14 +28,18 @@ from nightjar.operators import ticks as grid
 from nightjar.operators.usage import deadline_s
 from nightjar.schemas import USAGE_SAMPLE_SCHEMA
 from nightjar.sources.files import scan_parquet, write_parquet
-from nightjar.streaming.runner import run_available
+from nightjar.streaming.runner import MAX_FILE_AGE, run_available
 
 READING_FIELDS = ["sample_id", "cpu_pct", "mem_pct", "cpu_band", "mem_band"]
 
 
-def read_samples(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of usage samples from Parquet files landing at ``source``."""
-    reader = spark.readStream.schema(USAGE_SAMPLE_SCHEMA).option("maxFileAge", "3650d")
+def read_samples(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                 max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """Stream of usage samples from Parquet files landing at ``source``.
+
+    A file that is ``max_file_age`` older than the newest one seen is not taken.
+    """
+    reader = spark.readStream.schema(USAGE_SAMPLE_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
@@ -62,11 +66,13 @@ def _reading(cpu=CPU_THRESHOLDS, mem=MEM_THRESHOLDS):
 
 
 def usage_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, interval_s: int = 5,
-                 max_files_per_trigger: int | None = None, kind: str = "readings") -> DataFrame:
+                 max_files_per_trigger: int | None = None, kind: str = "readings",
+                 max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Stream samples into closed-window readings, with the late samples as a
     side output of the same stream; return the output ``kind``, ``readings`` or
     ``late``."""
-    run_monitor(spark, source, None, sink, checkpoint, interval_s, max_files_per_trigger, ("readings", "late"))
+    run_monitor(spark, source, None, sink, checkpoint, interval_s, max_files_per_trigger, ("readings", "late"),
+                max_file_age=max_file_age)
     return read_monitor_output(spark, sink, kind)
 
 
@@ -247,13 +253,14 @@ def read_monitor_output(spark: SparkSession, out: str, kind: str) -> DataFrame:
 
 def run_monitor(spark: SparkSession, source: str, roster: DataFrame | None, out: str, checkpoint: str,
                 interval_s: int = 5, max_files_per_trigger: int | None = None,
-                outputs=MonitorBatchWriter.OUTPUTS) -> str:
+                outputs=MonitorBatchWriter.OUTPUTS,
+                max_file_age: str = MAX_FILE_AGE) -> str:
     """Run the snapshot and board stream over samples landing at ``source``.
 
     ``outputs`` chooses which of readings, snapshot, board and late samples to
     write; a deployment keeps the set fixed for the life of its checkpoint.
     """
-    samples = read_samples(spark, source, max_files_per_trigger)
+    samples = read_samples(spark, source, max_files_per_trigger, max_file_age)
     writer = (
         samples.writeStream.foreachBatch(MonitorBatchWriter(roster, out, interval_s, outputs))
         .option("checkpointLocation", checkpoint)
