@@ -1,8 +1,8 @@
 """Find test items of a benchmark inside training documents.
 
-Rare word n-grams of the items are the seeds. Where a document shares a seed
-with an item, the passage around it is aligned with the item by the
-Smith-Waterman algorithm, so that paraphrased and edited copies are found as
+Word n-grams of the items are the seeds. Where a document shares a rare seed or
+several seeds with an item, the passages around them are aligned with the item by
+the Smith-Waterman algorithm, so that paraphrased and edited copies are found as
 well as exact ones.
 """
 
@@ -142,9 +142,10 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.6, rar
     with itself: ``doc_id, item_id, similarity, first_word, end_word`` (the
     document's words that are aligned).
 
-    An item's seeds are its n-grams that the corpus holds at most ``rarity``
-    times as often as the item's median n-gram. This leaves out stock phrases,
-    and keeps items that leaked into very many documents.
+    A document is aligned with an item if they share at least two different
+    n-grams, however frequent these are, or one that the corpus holds at most
+    ``rarity`` times as often as the item's median n-gram. This leaves out only
+    documents that share a lone stock phrase with the item.
 
     Null ids and null texts match nothing, nor do items of fewer than three
     words. Repeated rows of a document or an item count once.
@@ -157,8 +158,11 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.6, rar
     hits = regions.select("doc_id", "first_word", F.explode("seeds").alias("seed"))
     frequency = item_seeds.join(hits.groupBy("seed").agg(F.count("*").alias("found")), "seed")
     median = F.percentile("found", 0.5).over(Window.partitionBy("item_id"))
-    rare = frequency.withColumn("usual", median).where(F.col("found") <= rarity * F.col("usual")).select("item_id", "seed")
-    candidates = hits.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+    rated = frequency.withColumn("usual", median).select("item_id", "seed", (F.col("found") <= rarity * F.col("usual")).alias("rare"))
+    shared = hits.join(rated, "seed").groupBy("doc_id", "item_id")
+    several = F.min("seed") != F.max("seed")
+    met = shared.agg((several | F.bool_or("rare")).alias("close"), F.collect_set("first_word").alias("places"))
+    candidates = met.where("close").select("doc_id", "item_id", F.explode("places").alias("first_word"))
     pairs = candidates.join(regions.drop("seeds").dropDuplicates(["doc_id", "first_word"]), ["doc_id", "first_word"]).join(
         known.withColumnRenamed("text", "item"), "item_id"
     )
