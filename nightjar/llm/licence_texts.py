@@ -1,4 +1,12 @@
-"""Licence texts and standard notices, by SPDX identifier. Copyright lines are left out."""
+"""Licence texts and standard notices, by SPDX identifier.
+
+Short ones stand here, without copyright lines. The folder ``licence_files`` has
+longer ones, each in a file named by its identifier, and a table of notices.
+"""
+
+from importlib.resources import files
+
+_TERMS_END = ("END OF TERMS AND CONDITIONS", "ADDENDUM: How to use this License", "Exhibit A - Source Code Form License Notice")
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -82,6 +90,26 @@ KNOWN_TEXTS = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+
+def _from_files() -> list[tuple[str, str]]:
+    """The texts and notices of ``licence_files``; texts also without what follows their terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        if file.name == "notices.tsv":
+            found += [tuple(line.split("\t")) for line in text.splitlines()]
+        elif file.name.endswith(".txt"):
+            licence = file.name.removesuffix(".txt")
+            found.append((licence, text))
+            for end in _TERMS_END:
+                terms, mark, _ = text.partition(end)
+                if mark:
+                    found += [(licence, terms), (licence, terms + mark)]
+    return found
+
+
+KNOWN_TEXTS += _from_files()
+
 # Spellings that count as equal, from the start of a word, each with the form it is turned into.
 EQUIVALENT_SPELLINGS = [
     ("licenc", "licens"),
@@ -92,4 +120,6 @@ EQUIVALENT_SPELLINGS = [
     ("organis", "organiz"),
     ("favour", "favor"),
     ("whilst", "while"),
+    ("https ", "http "),
+    ("59 temple place suite 330 boston ma 02111 1307", "51 franklin street fifth floor boston ma 02110 1301"),
 ]

@@ -18,14 +18,25 @@ COPYRIGHT_LINE = r"^[^\p{L}\p{N}©]*(?:copyright\s+(?:\(c\)|©|\d)|©|\(c\)\s*\d
 _BETWEEN_WORDS = r" ?[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| {2,}"
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text that hold words: lower-case words, one blank apart.
+def _plain_lines(text: Column) -> Column:
+    """The lines of a text as lower-case words, one blank apart; lines without words are empty.
 
     Punctuation and copyright lines are gone.
     """
     written = F.filter(F.split(F.lower(text), "\n"), lambda line: ~line.rlike(COPYRIGHT_LINE))
     plain = F.regexp_replace(F.array_join(written, "\n"), _BETWEEN_WORDS, " ")
-    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text that hold words, in canonical form."""
+    return F.filter(_plain_lines(text), lambda line: line != "")
+
+
+def _wrapped_paragraphs(plain: Column) -> Column:
+    """The paragraphs of several lines, each as one line. Lines without words part them."""
+    parts = F.filter(F.split(F.array_join(plain, "\n"), "\n{2,}"), lambda part: part.contains("\n"))
+    return F.transform(parts, lambda part: F.trim(F.replace(part, F.lit("\n"), F.lit(" "))))
 
 
 def spelling_digest(form: Column) -> Column:
@@ -42,11 +53,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 
 def licence_scan(docs: DataFrame, licences: DataFrame) -> DataFrame:
-    """Look up every text, and every line of it, among known licence texts.
+    """Look up every text, and every line and paragraph of it, among known licence texts.
 
     Returns one row per row of ``docs``: ``doc_id``; ``digest`` of the whole
     canonical text; ``licence`` if that is a known one, else null; ``notices``,
-    the licences that single lines of the text state, sorted, each once.
+    the licences that single lines or paragraphs of the text state, sorted, each once.
 
     Null and wordless texts have a null digest and no notices. Of known texts
     with equal digests, the first licence name counts. Rows with null or
@@ -60,9 +71,10 @@ def licence_scan(docs: DataFrame, licences: DataFrame) -> DataFrame:
         .agg(F.min("licence").alias("licence"))
     )
     # The row number keeps rows with equal ids apart.
-    read = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical_lines(F.col("text")).alias("lines"))
+    read = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _plain_lines(F.col("text")).alias("plain"))
+    read = read.withColumn("lines", F.filter("plain", lambda line: line != ""))
     worded = F.coalesce(F.size("lines") > 0, F.lit(False))
-    units = F.when(worded, F.concat(F.array(whole), F.col("lines"))).otherwise(F.array(F.lit(None).cast("string")))
+    units = F.when(worded, F.concat(F.array(whole), F.col("lines"), _wrapped_paragraphs(F.col("plain")))).otherwise(F.array(F.lit(None).cast("string")))
     parts = read.select("doc_id", "row", F.posexplode(units).alias("part", "words"))
     digests = parts.select("doc_id", "row", "part", spelling_digest(F.col("words")).alias("digest"))
     is_whole = F.col("part") == 0
