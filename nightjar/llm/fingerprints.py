@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nightjar.llm.storage import stored
 
-SAMPLES = 16
+SAMPLES = 32
 DIGEST_BITS = 24
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 1024
