@@ -19,6 +19,7 @@ from nightjar.llm import (
     language_model,
     licences,
     packing,
+    personal_data,
     simhash,
     toxicity,
     warc,
@@ -107,3 +108,22 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     grouped = simhash.near_duplicate_groups(read_table(spark, tables, "documents"), shingle_words=3, distance=3)
     digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds personal data, as ``kind:start:end``, with counts of what the patterns find."""
+    found = personal_data.personal_data(F.col("text"), personal_data.train())
+    spans = read_table(spark, tables, "documents").select("doc_id", found.alias("found"))
+    order = F.array(*map(F.lit, personal_data.KINDS))
+    written = lambda array: F.array_join(F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    placed = F.transform(
+        F.concat("found.patterns", "found.learned"),
+        lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")),
+    )
+    count = lambda kind: F.size(F.filter("found.patterns", lambda s: s["kind"] == kind)).cast("long")
+    return spans.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(written(F.col("found.patterns")), 256).alias("base_sha256"),
+        written(F.array_sort(placed)).alias("spans"),
+    )
