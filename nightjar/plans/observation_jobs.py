@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightjar.operators import exposures, sky
 from nightjar.operators import observations as obs
 from nightjar.operators.aggregates import count_rows
 from nightjar.operators.row_id import add_row_id
@@ -139,6 +140,26 @@ def observation_target_revisits(spark: SparkSession, tables_dir: str) -> DataFra
     return obs.target_revisits(_observations(spark, tables_dir))
 
 
+def observation_target_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target names that stand for the same place on the sky, within 2 arcseconds."""
+    return sky.target_aliases(_observations(spark, tables_dir))
+
+
+def observation_calibration_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest calibration of each kind for every science exposure, for data reduction."""
+    return exposures.calibration_match(_observations(spark, tables_dir))
+
+
+def observation_shutter_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per instrument and night: time with an open shutter and the longest pause."""
+    return exposures.shutter_time(_observations(spark, tables_dir))
+
+
+def observation_public_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets observed although another program's data was public, to check proposals."""
+    return exposures.public_duplicates(_observations(spark, tables_dir), observation_target_aliases(spark, tables_dir))
+
+
 def object_store_io(spark: SparkSession, tables_dir: str, target: str | None = None, env=None) -> DataFrame:
     """Copy the landing manifest to the URI ``target`` (replacing it) and read it
     back from there.

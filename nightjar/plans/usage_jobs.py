@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightjar.operators import correlation
 from nightjar.operators import ticks
 from nightjar.operators import usage
 from nightjar.operators.aggregates import exact_sum, square, sum_of_squares
@@ -117,6 +118,11 @@ def host_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.host_availability(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
 
 
+def usage_host_load_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of roster hosts whose CPU rises and falls together, to find jobs that span hosts."""
+    return correlation.host_load_correlation(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
+
+
 def usage_high_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster host: runs of consecutive high-CPU ticks."""
     return ticks.high_episodes(_samples(spark, tables_dir), _roster(spark, tables_dir), INTERVAL_S)
