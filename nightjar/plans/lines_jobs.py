@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightjar.functions.archive_text import (
     declination_degrees, iso_date, iso_timestamp, right_ascension_degrees,
 )
+from nightjar.operators.comparison import archive_check
 from nightjar.operators.observations import parse_floats
 from nightjar.operators.row_id import add_row_id
 from nightjar.operators.sizing import broadcast_if_small
@@ -123,6 +124,24 @@ def observation_catalog(spark: SparkSession, tables_dir: str, target: str | None
     return scan_parquet(spark, target)
 
 
+def observation_dataset_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each dataset with the time it was valid, to read the archive as of any date.
+
+    The history is kept under ``root`` (see :mod:`nightjar.plans.history`); files
+    already applied there are skipped, so a rerun changes nothing.
+    """
+    from nightjar.plans.history import history_of_landed
+
+    lines = read_table(spark, tables_dir, "observation_lines")
+    files = read_table(spark, tables_dir, "observation_files")
+    return history_of_landed(spark, lines, files, root or scratch_path(spark, "observation_dataset_history"))
+
+
+def observation_archive_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets that were never loaded, that no file holds, or whose values differ from the files'."""
+    return archive_check(read_table(spark, tables_dir, "observations"), observation_dataset_upsert(spark, tables_dir))
+
+
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: its landing time, lines, lines per quarantine reason and
     clean records.  Files without any line count zero, and files that only the

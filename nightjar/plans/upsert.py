@@ -1,68 +1,27 @@
 """A table of observations keyed by dataset_id, kept up to date as files land.
 
-A dataset's partition follows from its id alone: the month named in it, or
-``other``.  New files mostly hold recent nights, so a run rewrites the few
-months they touch and leaves every other month's files as they are.
-
-Under the table's root, version ``k`` has a folder ``v=<k>`` with
-
-``new``         the winning records of the files that this version applied;
-``table``       the months that it rewrote, 32 columns plus the landing time,
-                file name and line number of each winning record;
-``partitions``  for every month of the table, the version that holds it;
-``files``       all files applied so far, written last: a version counts once
-                this folder is complete.
-
-A run stopped part way leaves the version before it current, and the next run
-starts a new version.  Running again with no new files writes nothing.
+The table is a :class:`nightjar.plans.monthly.MonthlyTable` with the 32 columns
+and the landing time, file name and line number of each winning record.  Each
+version also keeps, in ``new``, the winning records of the files it applied.
+Running again with no new files writes nothing.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from nightjar.plans.lines_jobs import landed_records, merge_observations
+from nightjar.plans.monthly import MonthlyTable, months_of
 from nightjar.schemas import OBSERVATION_COLUMNS
 from nightjar.sources.files import scan_parquet, write_parquet
 
-_MONTH = r"\.((?:19|20)\d{2}-(?:0[1-9]|1[0-2]))-"
-
-
-def partition_of(dataset_id: str = "dataset_id") -> Column:
-    """The partition of a dataset: the month in its id, or ``other``."""
-    month = F.regexp_extract(dataset_id, _MONTH, 1)
-    return F.when(month == "", F.lit("other")).otherwise(month)
-
-
-def _started_and_complete(spark: SparkSession, root: str) -> tuple[list[int], list[int]]:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path(root)):
-        return [], []
-    names = [status.getPath().getName() for status in fs.listStatus(path(root))]
-    started = sorted(int(name[2:]) for name in names if name.startswith("v="))
-    return started, [v for v in started if fs.exists(path(f"{root}/v={v}/files/_SUCCESS"))]
-
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, oldest first."""
-    return _started_and_complete(spark, root.rstrip("/"))[1]
-
-
-def _held_by(spark: SparkSession, root: str, version: int) -> dict[str, int]:
-    """Each partition of a version, one per month of observing, and the version that wrote it."""
-    return {r["part"]: r["version"] for r in scan_parquet(spark, f"{root}/v={version}/partitions").collect()}
-
-
-def _folders(root: str, held: dict[str, int]) -> list[str]:
-    return [f"{root}/v={version}/table/part={part}" for part, version in held.items()]
+    return MonthlyTable(spark, root).versions
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version of the keyed table, or None."""
-    root = root.rstrip("/")
-    done = versions(spark, root)
-    held = _held_by(spark, root, done[-1]) if done else {}
-    return spark.read.parquet(*_folders(root, held)) if held else None
+    return MonthlyTable(spark, root).read()
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
@@ -70,8 +29,8 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
 
     Once nobody reads an older version any more, these can be deleted.
     """
-    root = root.rstrip("/")
-    each = [set(_folders(root, _held_by(spark, root, v))) for v in versions(spark, root)]
+    table = MonthlyTable(spark, root)
+    each = [set(table.folders(table.held_by(v))) for v in table.versions]
     return sorted(set().union(*each[:-1]) - each[-1]) if each else []
 
 
@@ -81,29 +40,18 @@ def upsert_landed(spark: SparkSession, lines: DataFrame, files: DataFrame, root:
     The record with the greatest landing time, file name and line number wins
     its key, so files may be applied one by one, together or late.
     """
-    root = root.rstrip("/")
-    started, done = _started_and_complete(spark, root)
-    manifest = files.select("file_name", "landed_at")
-    applied = scan_parquet(spark, f"{root}/v={done[-1]}/files") if done else None
-    pending = manifest if applied is None else manifest.join(applied, "file_name", "left_anti")
+    table = MonthlyTable(spark, root)
+    pending = table.pending(files.select("file_name", "landed_at"))
     if not pending.isEmpty():
-        version = started[-1] + 1 if started else 1
-        folder = f"{root}/v={version}"
         new_lines = lines.join(pending.select("file_name"), "file_name", "left_semi")
-        write_parquet(merge_observations(None, landed_records(new_lines, pending)), f"{folder}/new")
-        new = scan_parquet(spark, f"{folder}/new")
-        touched = [r["part"] for r in new.select(partition_of().alias("part")).distinct().collect()]
-        held = _held_by(spark, root, done[-1]) if done else {}
-        rewritten = {part: held[part] for part in touched if part in held}
-        merged = merge_observations(spark.read.parquet(*_folders(root, rewritten)), new) if rewritten else new
-        parts = merged.withColumn("part", partition_of()).hint("rebalance", F.col("part"))
-        parts.write.partitionBy("part").parquet(f"{folder}/table")
-        held |= dict.fromkeys(touched, version)
-        write_parquet(spark.createDataFrame(list(held.items()), "part string, version int").coalesce(1), f"{folder}/partitions")
-        taken = pending.select("file_name")
-        write_parquet(taken if applied is None else applied.unionByName(taken), f"{folder}/files")
-    table = current_table(spark, root)
-    return merge_observations(None, landed_records(lines.limit(0), files)) if table is None else table
+        folder = f"{table.next_folder()}/new"
+        write_parquet(merge_observations(None, landed_records(new_lines, pending)), folder)
+        new = scan_parquet(spark, folder)
+        months = months_of(new)
+        held = table.read(months)
+        table = table.add(new if held is None else merge_observations(held, new), months, pending)
+    rows = table.read()
+    return merge_observations(None, landed_records(lines.limit(0), files)) if rows is None else rows
 
 
 def keyed_observations(table: DataFrame) -> DataFrame:
