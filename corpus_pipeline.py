@@ -14,7 +14,7 @@ from nightjar.llm.queries import TOXIC_FROM, byte_vocabulary
 from nightjar.llm.storage import stored
 from nightjar.sources.tables import read_table
 
-# A language below this probability is a guess: no learned language fits.
+# The winner among n languages always has 1/n at least, so this counts from five languages on.
 LEAST_LANGUAGE_SCORE = 0.25
 
 
@@ -25,7 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts that are null, without letters or in no known language go."""
+    """Documents with text that can be read: those that are null or have no letter go.
+
+    With more than four learned languages, texts that fit none of them go too.
+    """
     found = language.language(F.col("text"), language.train(docs))
     return docs.where((found["lang"] != language.UNDETERMINED) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
