@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from nightjar.llm.storage import stored
 
-SAMPLES = 32
+SAMPLES = 96
+SAMPLES_AT_ONCE = 8  # more in one pass make a method that the JVM does not compile
 DIGEST_BITS = 24
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 1024
@@ -64,8 +65,10 @@ def with_next(docs: DataFrame) -> DataFrame:
     The rows lie in buckets of neighbouring ids, and a bucket also gets, as its
     last row, a copy of the first row of the next bucket (``guest``). So every
     row finds the next one without sorting the whole table in one task. The
-    last bucket is followed by the first. Equal ids are ordered by text; rows
-    without an id come in buckets by their text's hash.
+    buckets, of which widely spaced ids make as many as there are rows, are put
+    in order in the same way, by ranges. The last bucket is followed by the
+    first. Equal ids are ordered by text; rows without an id come in buckets by
+    their text's hash.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     by_id = F.floor(F.col("doc_id") / ROWS_PER_BUCKET)
@@ -74,10 +77,14 @@ def with_next(docs: DataFrame) -> DataFrame:
     known = placed.where("doc_id is not null").groupBy("bucket").agg(F.min("doc_id").alias("first_id"))
     unknown = placed.where("doc_id is null").select("bucket", F.lit(None).cast("long").alias("first_id")).distinct()
     buckets = known.union(unknown).groupBy("bucket").agg(F.min("first_id").alias("first_id"))
-    order = Window.orderBy("bucket")  # one row for each bucket
-    last = buckets.agg(F.max("bucket")).first()[0]
-    before = F.coalesce(F.lag("bucket").over(order), F.lit(last))
-    edges = stored(buckets.select("bucket", "first_id", before.alias("before")), "edges")
+    ranged = stored(buckets.repartitionByRange("bucket").withColumn("range", F.spark_partition_id()), "buckets")
+    ends = ranged.groupBy("range").agg(F.max("bucket").alias("end"))
+    last = ends.agg(F.max("end")).first()[0]
+    order = Window.orderBy("range")  # one row for each partition
+    ends = ends.select("range", F.coalesce(F.lag("end").over(order), F.lit(last)).alias("end_before"))
+    in_range = Window.partitionBy("range").orderBy("bucket")
+    before = F.coalesce(F.lag("bucket").over(in_range), F.col("end_before"))
+    edges = stored(ranged.join(ends, "range").select("bucket", "first_id", before.alias("before")), "edges")
     met = placed.join(edges, "bucket", "left")
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
     seats = F.array(
@@ -103,8 +110,12 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
     Equal texts have equal fingerprints. Null texts count as empty, and texts
     without a word share one fingerprint. Repeated rows are kept; other columns
-    are not read. An empty table gives an empty result.
+    are not read. An empty table gives an empty result. ``samples`` is a
+    multiple of 8; the standard error of a similarity is at most half of one
+    over its square root.
     """
+    if samples < SAMPLES_AT_ONCE or samples % SAMPLES_AT_ONCE:
+        raise ValueError(f"samples must be a multiple of {SAMPLES_AT_ONCE}, not {samples}")
     half = F.floor(F.length("text") / 2).cast("int")
     paired = with_next(docs).withColumn("kept", F.left("text", F.length("text") - half))
     paired = paired.withColumn("edited", F.concat("kept", F.left("next_text", half)))
@@ -131,20 +142,21 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     )
     weights = weighed.groupBy("bucket", "place", "term").agg(F.sum("own").alias("own"), F.sum("edit").alias("edit"))
     logs = weights.select("bucket", "place", "term", F.log("own").alias("own"), F.log("edit").alias("edit"))
-    least = [
-        F.min(ranked_sample(F.col("term"), F.col(side), n)).alias(f"{side}_{n}") for side in ("own", "edit") for n in range(samples)
-    ]
-    drawn = logs.groupBy("bucket", "place").agg(*least)
+    blocks = logs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(samples // SAMPLES_AT_ONCE - 1))))
+    seeded, numbers = blocks.withColumn("seed", F.xxhash64("term", "block")), range(SAMPLES_AT_ONCE)
+    least = [F.min(ranked_sample(F.col("seed"), F.col(side), n)).alias(f"{side}_{n}") for side in ("own", "edit") for n in numbers]
     digest = F.lit((1 << DIGEST_BITS) - 1)
     arrays = [
-        F.array(*[F.coalesce(F.col(f"{side}_{n}"), F.lit(0)).bitwiseAND(digest) for n in range(samples)]).alias(side)
-        for side in ("own", "edit")
+        F.array(*[F.coalesce(F.col(f"{side}_{n}"), F.lit(0)).bitwiseAND(digest) for n in numbers]).alias(side) for side in ("own", "edit")
     ]
+    drawn = seeded.groupBy("bucket", "place", "block").agg(*least).select("bucket", "place", F.struct("block", *arrays).alias("drawn"))
+    drawn = drawn.groupBy("bucket", "place").agg(F.array_sort(F.collect_list("drawn")).alias("drawn"))
+    drawn = drawn.select("bucket", "place", F.flatten("drawn.own").alias("own"), F.flatten("drawn.edit").alias("edit"))
     described = paired.select(
         "bucket", "place", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
     )
     following = F.lead("own").over(Window.partitionBy("bucket").orderBy("place"))
-    compared = described.join(drawn.select("bucket", "place", *arrays), ["bucket", "place"]).withColumn("next", following)
+    compared = described.join(drawn, ["bucket", "place"]).withColumn("next", following)
     return compared.where(~F.col("guest")).select(
         "doc_id",
         "n_chars",
