@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nightjar.llm.storage import stored
 
-SAMPLES = 96
+SAMPLES = 64
 SAMPLES_AT_ONCE = 8  # more in one pass make a method that the JVM does not compile
 DIGEST_BITS = 24
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
