@@ -159,6 +159,29 @@ def test_incremental_stage_ledger(spark, workdir):
     assert [f for f, _ in ledger] == ["a.csv", "b.csv", "c.csv"] and ledger[0][1] < ledger[1][1]
 
 
+def test_incremental_stage_ids_after_blank_batches(spark, workdir):
+    landing, staged, ckpt = (os.path.join(workdir, n) for n in ("landing", "staged", "ckpt"))
+    files = [[_record(1), _record(2)], ["", " "], [_record(3)], [""], [_record(4), _record(5)]]
+    for i, lines in enumerate(files):
+        _write_csv(landing, f"{i}.csv", lines, 1_700_000_000 + i)
+        if i in (1, 3, 4):  # a new start, also behind a batch of blank lines
+            rows = incremental_stage(spark, landing, staged, ckpt, max_files_per_trigger=1)
+    assert sorted((r.oid, r.object) for r in rows.collect()) == [(i, f"obj{i + 1}") for i in range(5)]
+
+
+def test_incremental_stage_runs_few_jobs_for_a_batch(spark, workdir):
+    landing, staged, ckpt = (os.path.join(workdir, n) for n in ("landing", "staged", "ckpt"))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs = []
+    for files in (3, 13):
+        for i in range(files):
+            _write_csv(f"{landing}{files}", f"{i}.csv", [_record(i)], 1_700_000_000 + i)
+        before = scheduler.nextJobId()
+        incremental_stage(spark, f"{landing}{files}", f"{staged}{files}", f"{ckpt}{files}", max_files_per_trigger=1)
+        jobs.append(scheduler.nextJobId() - before)
+    assert jobs[1] - jobs[0] <= 10 * 6
+
+
 def _samples_at(spark, source, rows, index):
     """Made-up samples: (id, host, measured, received), in seconds after T0."""
     _land_samples(spark, source, [(i, h, t, r, 50.0, 1, 2) for i, h, t, r in rows], index)
