@@ -38,10 +38,9 @@ CONTEXT = 6
 DIMENSIONS = 32
 COMMON_TOKENS = 1 << 17
 PREFIX_BYTES = 2
-PLACES_AT_ONCE = 2048
+PLACES_AT_ONCE = 512  # their scores fit into a core's cache
 TRAINED_AT_ONCE = 1 << 17
 RATES = (0.01, 0.01, 0.005, 0.002)  # of the rounds of training; weights are averaged after each
-SMALL_CORPUS = 1 << 22
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -126,7 +125,7 @@ def _summed(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     ordered = index[order]
     first = np.flatnonzero(np.diff(ordered, prepend=-1))
     total = np.zeros((size, *values.shape[1:]), np.float32)
-    total[ordered[first]] = np.add.reduceat(values[order], first)
+    total[ordered[first]] = np.add.reduceat(values.take(order, axis=0), first)
     return total
 
 
@@ -176,20 +175,22 @@ class LogBilinearModel:
         row, _ = self.join(texts)
         offset = np.log(noise * self.noise).astype(np.float32)
         begins = np.arange(CONTEXT, len(row), batch)
+        shares = self.noise.cumsum()
+        errors = np.empty((batch, noise), np.float32)
         for begin in np.concatenate([draw.permutation(begins) for _ in range(epochs)]):
             self.steps += 1
             part = row[begin - CONTEXT : begin + batch]
             size = len(part) - CONTEXT
             counts = (part[CONTEXT:] != self.start).astype(np.float32) / batch  # starts are not predicted
             real = np.where(counts > 0, part[CONTEXT:], 0)
-            false = draw.choice(len(self.noise), noise, p=self.noise)
-            vectors = self.before[part]
+            false = (shares / shares[-1]).searchsorted(draw.random(noise), side="right")
+            vectors = self.before.take(part, axis=0)
             earlier = [slice(CONTEXT - k, CONTEXT - k + size) for k in range(1, CONTEXT + 1)]
             hidden = sum(vectors[e] * p for e, p in zip(earlier, self.position))
-            after_real, after_false = self.after[real], self.after[false]
+            after_real, after_false = self.after.take(real, axis=0), self.after.take(false, axis=0)
             real_score = np.einsum("bd,bd->b", hidden, after_real) + (self.bias[real] - offset[real])
             real_error = -counts / (1 + np.exp(np.clip(real_score, -30, 30)))
-            false_error = hidden @ -after_false.T  # the score with its sign changed, and then the error in its place
+            false_error = np.matmul(hidden, -after_false.T, out=errors[:size])  # the score with its sign changed, and then the error in its place
             false_error -= self.bias[false] - offset[false]
             np.exp(np.minimum(false_error, 30, out=false_error), out=false_error)
             false_error += 1
@@ -224,28 +225,30 @@ class LogBilinearModel:
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of the normalised probability of every token's class, texts one after another."""
         row, places = self.join(texts)
-        weighed = [self.before * p for p in self.position]
+        # One more column holds the bias, so that the product adds it.
+        weighed = [np.pad(self.before * p, ((0, 0), (0, 1)), constant_values=k == 0) for k, p in enumerate(self.position)]
+        after = np.column_stack([self.after, self.bias]).T.copy()
+        room, ones = np.empty((PLACES_AT_ONCE, len(self.bias)), np.float32), np.ones(len(self.bias), np.float32)
         found = np.empty(len(places))
         for n in range(0, len(places), PLACES_AT_ONCE):
             at = places[n : n + PLACES_AT_ONCE]
-            hidden = sum(w[row[at - k]] for k, w in enumerate(weighed, 1))
-            scores = hidden @ self.after.T
-            scores += self.bias
+            hidden = weighed[0].take(row[at - 1], axis=0)
+            for k, w in enumerate(weighed[1:], 2):
+                hidden += w.take(row[at - k], axis=0)
+            scores = np.matmul(hidden, after, out=room[: len(at)])
+            np.clip(scores, -80, 80, out=scores)  # the sum of their powers stays finite
             real = scores[np.arange(len(at)), row[at]]
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            found[n : n + len(at)] = real - highest - np.log(np.exp(scores, out=scores).sum(axis=1))
+            found[n : n + len(at)] = real - np.log(np.exp(scores, out=scores) @ ones)
         return found / np.log(10)
 
 
-def train_on_all(training: DataFrame, vocabulary: Broadcast, model: LogBilinearModel, total: int) -> None:
-    """Train ``model`` on the whole of every training text, ``total`` tokens in all.
+def train_on_all(training: DataFrame, vocabulary: Broadcast, model: LogBilinearModel) -> None:
+    """Train ``model`` on the whole of every training text.
 
     In each round the tasks start from the same weights, and what they learn is
     averaged by their numbers of tokens. The rounds share out the texts, so that
-    each text is learned once; a small corpus is learned whole in every round.
+    each text is learned once, however many there are.
     """
-    shares = 1 if total < SMALL_CORPUS else len(RATES)
     for number, rate in enumerate(RATES):
 
         def learn(batches: Iterator[pd.DataFrame], rate: float = rate) -> Iterator[pd.DataFrame]:
@@ -262,7 +265,7 @@ def train_on_all(training: DataFrame, vocabulary: Broadcast, model: LogBilinearM
             if learned + size:
                 yield pd.DataFrame({"tokens": [learned + size], "weights": [own.flat()]})
 
-        share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shares)) == number % shares
+        share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(len(RATES))) == number
         trained = training.where(share).select("text").mapInPandas(learn, "tokens long, weights array<float>")
         weights = trained.select("tokens", F.posexplode("weights").alias("place", "weight")).groupBy("place")
         mean = weights.agg((F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")).alias("mean")).toPandas()
@@ -291,7 +294,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = LogBilinearModel(vocabulary.mass)
     known_words = docs.sparkSession.sparkContext.broadcast(vocabulary)
     if total:
-        train_on_all(training, known_words, model, total)
+        train_on_all(training, known_words, model)
     share = float(np.log10(total + 0.5 * (distinct + 1)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

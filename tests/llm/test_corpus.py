@@ -246,6 +246,29 @@ def test_text_probabilities_learn_from_whole_texts(spark):
     assert row.score / row.n_tokens > -0.15
 
 
+def test_text_probabilities_learn_each_text_once(spark):
+    class Tally:
+        """Stands in for the model and counts the tokens that it is given."""
+
+        learned, rounds = 0, ()
+
+        def train(self, texts, epochs, rate):
+            self.learned += epochs * sum(map(len, texts))
+
+        def flat(self):
+            return np.array([self.learned], np.float32)
+
+        def set_flat(self, weights):
+            self.rounds += (round(weights[0]),)
+
+    texts = [f"word{n} " * (n + 1) for n in range(40)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    vocabulary, tally = spark.sparkContext.broadcast(language_model.Vocabulary([], [])), Tally()
+    language_model.train_on_all(training, vocabulary, tally)
+    assert len(tally.rounds) == len(language_model.RATES)
+    assert sum(tally.rounds) == sum(len(language_model.tokens(t)) for t in texts)
+
+
 def test_class_probabilities_sum_to_one():
     model = language_model.LogBilinearModel(np.array([5.0, 3.0, 2.0]))
     model.train([np.array([0, 1, 2, 0, 1])] * 20, epochs=2, batch=16, noise=8)
